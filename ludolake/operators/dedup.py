@@ -68,8 +68,13 @@ def duplicate_groups(df: DataFrame, ignore: Sequence[str] = ("ingest_seq",),
             .filter(F.col("copies") > 1))
 
 
-def dense_rank_ids(df: DataFrame, order: Sequence[str], id_col: str, materialize) -> DataFrame:
-    """Add ``id_col`` = the 1-based rank of ``order`` (which must be unique per row).
+def dense_rank_ids(df: DataFrame, order: Sequence[str], id_col: str, materialize,
+                   ties: bool = False) -> DataFrame:
+    """Add ``id_col`` = the 1-based rank of ``order``.
+
+    ``order`` should be unique per row.  With ``ties=True`` equal keys share
+    the rank of their first row (SQL ``RANK``), via an aggregate per key that
+    combines map-side.
 
     Scales without a single-partition window: rows are range-partitioned and
     sorted on ``order``; each row's position inside its partition comes from
@@ -97,5 +102,9 @@ def dense_rank_ids(df: DataFrame, order: Sequence[str], id_col: str, materialize
     # ``offsets`` has one row per partition, so broadcasting it is bounded.
     ranked = stored.join(F.broadcast(offsets), "__part")
     cols = [c for c in df.columns]
-    return ranked.select(
+    out = ranked.select(
         (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__pos") + 1).alias(id_col), *cols)
+    if ties:
+        first = out.groupBy(*order).agg(F.min(id_col).alias("__rank"))
+        out = out.join(first, order).select(F.col("__rank").alias(id_col), *cols)
+    return out
