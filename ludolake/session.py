@@ -38,17 +38,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder for written zone tables.
 
-    ``spark.ludolake.warehouse.dir`` wins; otherwise a ``ludolake`` folder
-    inside the cluster's shared ``spark.checkpoint.dir``.  A machine-local
-    folder is never chosen silently: without either setting this raises.
+    ``spark.ludolake.warehouse.dir`` wins; otherwise a ``ludolake`` folder in
+    the cluster's shared ``spark.checkpoint.dir``; otherwise one in Spark's
+    own table warehouse (``spark.sql.warehouse.dir``), which a cluster places
+    on shared storage.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    shared = checkpoint_dir(spark)
-    if not shared:
-        raise RuntimeError(
-            "Set spark.checkpoint.dir (a folder every executor can reach) or "
-            f"{WAREHOUSE_CONF} before running lake jobs."
-        )
+    shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return shared.rstrip("/") + "/ludolake"
