@@ -24,20 +24,28 @@ def _month_map() -> Column:
     return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in MONTH_PREFIXES.items()))
 
 
-def release_month(c) -> Column:
+def release_month(c, faithful: bool = False) -> Column:
     """First day of the month named in a release text, else null.
 
     The month is the first word whose first three letters name a month, or the
     N of a Chinese ``N月``; the year is a four-digit number in the text.
     ``Coming soon``, ``Q3 2026`` and empty texts give null.
+
+    ``faithful=True`` reproduces the original parser: Russian April counts as
+    March and the year is the text's last four characters.
     """
     text = col_of(c)
     year = F.regexp_extract(text, r"(?<!\d)(\d{4})(?!\d)", 1)
+    if faithful:
+        year = F.regexp_extract(F.substring(text, -4, 4), r"^(\d{4})$", 1)
     cjk_month = F.regexp_extract(text, r"(?<!\d)(\d{1,2})月", 1)
     words = F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}{3,})"), 1)
     prefixes = F.transform(words, lambda w: F.substring(w, 1, 3))
     known = F.filter(prefixes, lambda p: F.array_contains(F.map_keys(_month_map()), p))
-    word_month = F.try_element_at(_month_map(), F.try_element_at(known, F.lit(1)))
+    first_word = F.try_element_at(known, F.lit(1))
+    word_month = F.try_element_at(_month_map(), first_word)
+    if faithful:
+        word_month = F.when(first_word == F.lit("апр"), F.lit(3)).otherwise(word_month)
     month = F.coalesce(F.when(F.length(cjk_month) > 0, cjk_month.cast("int")), word_month)
     valid = (F.length(year) == 4) & month.between(1, 12)
     return F.when(valid, F.make_date(year.cast("int"), month, F.lit(1)))

@@ -39,6 +39,12 @@ def _legal_form_pattern() -> str:
 
 
 LEGAL_FORM_PATTERN = _legal_form_pattern()
+
+#: The original cleaning's removals, in order, as case-insensitive substrings
+#: (so ``Sandbox`` loses its ``Sa``); used only with ``faithful=True``.
+FAITHFUL_NAME_REMOVALS = [",Ltd.", ", Ltd.", "Ltd.", "Ltd", ", LLC,", ", LLC", ",LLC", "LLC", "LLC.", "GmbH",
+                          ",Co.", "Co.", ",Inc", ",Inc.", ", Inc.", ", Inc", "Inc.,", "Inc.", "S.A.", "SA", "S.L.",
+                          "A/S", "S.r.l.", "SRL", "GbR", "™", "®", '"']
 UNICODE_TRIM_PATTERN = r"(?U)^\s+|\s+$"
 
 
@@ -47,8 +53,16 @@ def unicode_trim(c) -> Column:
     return F.regexp_replace(col_of(c), UNICODE_TRIM_PATTERN, "")
 
 
-def clean_company_name(c) -> Column:
-    """Name rule: drop legal forms as whole tokens, signs and quotes, then trim."""
+def clean_company_name(c, faithful: bool = False) -> Column:
+    """Name rule: drop legal forms as whole tokens, signs and quotes, then trim.
+
+    ``faithful=True`` applies the original ordered substring removals instead.
+    """
+    if faithful:
+        x = col_of(c)
+        for literal in FAITHFUL_NAME_REMOVALS:
+            x = F.regexp_replace(x, "(?iu)" + _quote(literal), "")
+        return unicode_trim(x)
     x = F.regexp_replace(col_of(c), LEGAL_FORM_PATTERN, "")
     x = F.regexp_replace(x, "[" + TRADEMARK + REGISTERED + '"]', "")
     return unicode_trim(x)
@@ -75,10 +89,10 @@ def _platform_suffix_pattern() -> str:
 PLATFORM_SUFFIX_PATTERN = _platform_suffix_pattern()
 
 
-def slot_items(c) -> Column:
+def slot_items(c, faithful: bool = False) -> Column:
     """Slot rule as an array: name rule on the list text, split on commas, trim,
     drop a trailing platform suffix; empty items become null."""
-    cleaned = clean_company_name(c)
+    cleaned = clean_company_name(c, faithful)
     items = F.split(cleaned, ",")
 
     def fix(item: Column) -> Column:
@@ -88,9 +102,9 @@ def slot_items(c) -> Column:
     return F.transform(items, fix)
 
 
-def slots(c, prefix: str, n: int = 3) -> list[Column]:
+def slots(c, prefix: str, n: int = 3, faithful: bool = False) -> list[Column]:
     """The first ``n`` items of the slot rule as columns ``prefix1..prefixN``."""
-    arr = slot_items(c)
+    arr = slot_items(c, faithful)
     return [F.try_element_at(arr, F.lit(i)).alias(f"{prefix}{i}") for i in range(1, n + 1)]
 
 

@@ -77,3 +77,48 @@ def recode_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> Dat
     """Exact whole-cell corrections of one column; other values stay."""
     m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
     return df.withColumn(column, F.coalesce(F.try_element_at(m, F.col(column)), F.col(column)))
+
+
+def select_rename(df: DataFrame, mapping: Mapping[str, str] | None = None,
+                  drop: Sequence[str | int] = ()) -> DataFrame:
+    """Drop columns by name or 0-based position, then rename the rest (dotted names are quoted)."""
+    names = list(df.columns)
+    dropped = {names[d] if isinstance(d, int) else d for d in drop}
+    mapping = dict(mapping or {})
+    return df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in names if c not in dropped])
+
+
+def trim_outliers(df: DataFrame, column: str, upper: float | None = None, kth_largest: int | None = None) -> DataFrame:
+    """Drop zeros and values at or above a cut-off.
+
+    The cut-off is ``upper``, or the ``kth_largest`` value of the column (a
+    bounded top-k read by the driver as one scalar).
+    """
+    if upper is None and kth_largest is not None:
+        top = (df.filter(F.col(column).isNotNull()).select(column)
+               .orderBy(F.col(column).desc()).limit(kth_largest).agg(F.min(column)).first()[0])
+        upper = top
+    out = df.filter(F.col(column) != 0)
+    if upper is not None:
+        out = out.filter(F.col(column) < F.lit(upper))
+    return out
+
+
+def patch_by_pattern(df: DataFrame, column: str, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Ordered, case-sensitive ``SET column = value WHERE column LIKE pattern``.
+
+    Later rules see the results of earlier ones; the rules fold into one
+    ``aggregate`` over a literal rule array, so the plan stays one projection
+    however many rules there are.
+    """
+    if not rules:
+        return df
+    rule_array = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(v).alias("v")) for p, v in rules])
+    folded = F.aggregate(rule_array, F.col(column),
+                         lambda acc, r: F.when(F.like(acc, r["p"]), r["v"]).otherwise(acc))
+    return df.withColumn(column, folded)
+
+
+def null_for_keys(df: DataFrame, column: str, key: str, keys: Sequence) -> DataFrame:
+    """Blank ``column`` on the rows whose ``key`` is listed."""
+    return df.withColumn(column, F.when(~F.coalesce(F.col(key).isin(*keys), F.lit(False)), F.col(column)))

@@ -31,3 +31,14 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
         df = salted.withColumn("__r1", F.row_number().over(w1)).filter(F.col("__r1") <= k_max).drop("__r1", "__salt")
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= k_max)
+
+
+def preview(df: DataFrame, keys: Sequence[tuple[str, bool]], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a stated order (a bounded top-k)."""
+    return sort_rows(df, keys).limit(n)
+
+
+def distinct_values(df: DataFrame, expr, alias: str = "value") -> DataFrame:
+    """The sorted domain of a column or expression, nulls last."""
+    c = F.col(expr) if isinstance(expr, str) else expr
+    return df.select(c.alias(alias)).distinct().orderBy(F.col(alias).asc_nulls_last())

@@ -68,18 +68,24 @@ def feature_frame(games_linked: DataFrame) -> DataFrame:
 
 
 def standardized_study(spark: SparkSession, lake_dir: str, s: Study) -> tuple[DataFrame, list[str]]:
-    """Study rows with median-filled, finite, standardized features; returns the kept features."""
+    """Study rows with median-filled, finite, standardized features; returns the kept features.
+
+    Published once per session and study, so its loadings, variance and scores share it.
+    """
     lake = Lake.of(spark, lake_dir)
-    frame = feature_frame(model.games_with_links(spark, lake_dir))
-    if s.rows is not None:
-        frame = frame.filter(s.rows)
     features = [f for f in FEATURES if f not in s.drop_features]
-    filled = lake.scratch(impute_median(frame, features, lake.scratch), f"pca_{s.name}_filled")
-    kept = finite_columns(filled, features)
-    z = lake.scratch(standardize(filled.select("steam_app_id", "genre1", "release_label",
-                                               "has_successful_movie_or_serie", *kept), kept),
-                     f"pca_{s.name}_standardized")
-    return z, kept
+
+    def build() -> DataFrame:
+        frame = feature_frame(model.games_with_links(spark, lake_dir))
+        if s.rows is not None:
+            frame = frame.filter(s.rows)
+        filled = lake.scratch(impute_median(frame, features, lake.scratch), f"pca_{s.name}_filled")
+        kept = finite_columns(filled, features)
+        return standardize(filled.select("steam_app_id", "genre1", "release_label",
+                                         "has_successful_movie_or_serie", *kept), kept)
+
+    z = lake.table(f"studies/pca_{s.name}/standardized", build)
+    return z, [f for f in features if f in z.columns]
 
 
 def standardized_feature_matrix(spark: SparkSession, lake_dir: str, study_name: str = "all") -> DataFrame:
@@ -90,8 +96,13 @@ def standardized_feature_matrix(spark: SparkSession, lake_dir: str, study_name:
 
 
 def _fit(spark: SparkSession, lake_dir: str, study_name: str, k: int = 6) -> tuple[DataFrame, PcaFit | None]:
+    """The study's standardized rows and its fit (the fit is kept for the session's later jobs)."""
+    lake = Lake.of(spark, lake_dir)
     z, kept = standardized_study(spark, lake_dir, study(study_name))
-    return z, fit_pca(z, kept, k)
+    key = f"pca.{study_name}.k{k}"
+    if key not in lake.results:
+        lake.results[key] = fit_pca(z, kept, k)
+    return z, lake.results[key]
 
 
 def loadings_frame(spark: SparkSession, fit: PcaFit | None) -> DataFrame:

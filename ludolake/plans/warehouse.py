@@ -145,15 +145,18 @@ def tag_revenue_rows(fact: DataFrame) -> DataFrame:
             .distinct())
 
 
-def top_indie_developers(fact: DataFrame, measure: str, alias: str, k: int = 5) -> DataFrame:
+def top_indie_developers(fact: DataFrame, measure: str, alias: str, k: int = 5,
+                         faithful: bool = False) -> DataFrame:
     """The ``k`` named indie developers with the largest summed per-game ``measure``.
 
-    One row per (developer, game) first, so stream rows do not repeat a game.
+    One row per (developer, game) first, so stream rows do not repeat a game
+    (``faithful=True`` sums every fact row, as the original view did).
     Ties are broken by name; the top-k is a bounded ``TakeOrderedAndProject``.
     """
     rows = fact.filter((F.col("developer_type") == "indie") & F.col("developer_name").isNotNull()
                        & F.col(measure).isNotNull())
-    per_game = rows.groupBy("developer_name", "steam_app_id").agg(F.first(measure).alias(measure))
+    per_game = (rows.select("developer_name", measure) if faithful else
+                rows.groupBy("developer_name", "steam_app_id").agg(F.first(measure).alias(measure)))
     totals = per_game.groupBy("developer_name").agg(F.sum(measure).alias(alias))
     top = totals.orderBy(F.col(alias).desc(), F.col("developer_name").asc()).limit(k)
     ranked = top.select(
@@ -170,11 +173,13 @@ def top_indie_rating_view(fact: DataFrame) -> DataFrame:
     return top_indie_developers(fact, "total_ratings_steam", "ratings")
 
 
-def revenue_country_genre_view(fact: DataFrame) -> DataFrame:
-    """Summed review-based revenue per developer country and first genre, one row per game first."""
+def revenue_country_genre_view(fact: DataFrame, faithful: bool = False) -> DataFrame:
+    """Summed review-based revenue per developer country and first genre, one row per game first
+    (``faithful=True`` sums every fact row)."""
     rows = fact.filter(F.col("country").isNotNull() & F.col("genre1").isNotNull())
-    per_game = rows.groupBy("country", "genre1", "steam_app_id").agg(
-        F.first("revenue_boxleiter", ignorenulls=True).alias("revenue_boxleiter"))
+    per_game = (rows.select("country", "genre1", "revenue_boxleiter") if faithful else
+                rows.groupBy("country", "genre1", "steam_app_id").agg(
+                    F.first("revenue_boxleiter", ignorenulls=True).alias("revenue_boxleiter")))
     agg = per_game.groupBy("country", "genre1").agg(F.sum("revenue_boxleiter").alias("boxleiter"))
     return agg.orderBy(F.col("boxleiter").desc_nulls_last(), "country", "genre1")
 

@@ -29,6 +29,8 @@ class Lake:
         self.run_dir = f"{warehouse_dir(spark)}/run-{uuid.uuid4().hex[:12]}"
         self._paths: dict[str, str] = {}
         self.metrics: dict[str, int | float | None] = {}
+        #: Small in-memory results of this run (for example a PCA fit: a d x k matrix).
+        self.results: dict[str, object] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, lake_dir: str) -> "Lake":

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ludolake.operators.cleaning import conform_columns
 from ludolake.plans import cleaned
@@ -15,7 +16,8 @@ from ludolake.schemas import RAW_SCHEMAS, USAGE_RECORD_COLUMNS
 SNAPSHOT_COLUMN = "snapshot"
 
 
-def write_snapshot(df: DataFrame, path: str, spark: SparkSession, run_ts: datetime | None = None) -> DataFrame:
+def write_snapshot(df: DataFrame, path: str, spark: SparkSession, run_ts: datetime | None = None,
+                   fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as the snapshot of this run under ``path`` and return that snapshot.
 
     Snapshots are partitions ``snapshot=<UTC yyyyMMdd'T'HHmmss>``; with dynamic
@@ -24,8 +26,17 @@ def write_snapshot(df: DataFrame, path: str, spark: SparkSession, run_ts: dateti
     """
     stamp = (run_ts or datetime.now(timezone.utc)).strftime("%Y%m%dT%H%M%S")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.withColumn(SNAPSHOT_COLUMN, F.lit(stamp)).write.mode("overwrite").partitionBy(SNAPSHOT_COLUMN).parquet(path)
-    return spark.read.parquet(path).filter(F.col(SNAPSHOT_COLUMN) == stamp).drop(SNAPSHOT_COLUMN)
+    writer = df.withColumn(SNAPSHOT_COLUMN, F.lit(stamp)).write.mode("overwrite").partitionBy(SNAPSHOT_COLUMN)
+    if fmt == "csv":
+        # Keep padding exactly: the CSV writer trims values unless told not to.
+        writer = (writer.option("header", True).option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    writer.format(fmt).save(path)
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        schema = StructType([*df.schema.fields, StructField(SNAPSHOT_COLUMN, StringType())])
+        reader = reader.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+    return reader.load(path).filter(F.col(SNAPSHOT_COLUMN) == stamp).drop(SNAPSHOT_COLUMN)
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -36,9 +47,17 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, schema: list[tuple[str, str]] | None = None,
-                  fmt: str = "parquet") -> None:
-    """A full refresh: cast to the declared column list (if given) and overwrite the table."""
+                  fmt: str = "parquet", jdbc: dict[str, str] | None = None) -> None:
+    """A full refresh: cast to the declared column list (if given) and overwrite the table.
+
+    ``path`` is a folder for file formats; with ``jdbc`` (``url`` plus connection
+    properties) it is the target table of an external database.
+    """
     out = conform_columns(df, schema) if schema else df
+    if jdbc is not None:
+        props = {k: v for k, v in jdbc.items() if k != "url"}
+        out.write.mode("overwrite").jdbc(jdbc["url"], path, properties=props)
+        return
     out.write.mode("overwrite").format(fmt).save(path)
 
 
@@ -51,7 +70,11 @@ def stream_master(spark: SparkSession, lake_dir: str) -> DataFrame:
 
     def build() -> DataFrame:
         polls = lake.raw("stream_polls").select(*STREAM_MASTER_COLUMNS)
-        return polls.withColumn("poll_date", F.to_date("snapshot_ts"))
+        dated = polls.withColumn("poll_date", F.to_date("snapshot_ts"))
+        # Range-partitioning on (date, landing order) gives each writer a contiguous
+        # slice of dates, so few files per date, balanced even when one date is hot.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return dated.repartitionByRange(n, "poll_date", "ingest_seq")
 
     return lake.table("stream_master", build, partition_by=["poll_date"])
 

@@ -21,3 +21,16 @@ def read_raw(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(lake_dir, name))
+
+
+def read_query(spark: SparkSession, query: str) -> DataFrame:
+    """A registered table or view by name, or the result of a SQL query over them."""
+    text = query.strip()
+    if " " not in text:
+        return spark.table(text)
+    return spark.sql(text)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """A table of an external database (the JDBC driver must be on the classpath)."""
+    return spark.read.jdbc(url, table, properties=properties)

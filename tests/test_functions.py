@@ -119,3 +119,49 @@ def test_inverse_normal_column_matches_python(spark):
 def test_log_of_truncated(spark):
     out = one_col(spark, [0.9, 1.0, 2.7, None, 100.5], numeric.log_of_truncated, "double")
     assert out[:2] == [None, 0.0] and abs(out[2] - 0.6931471805599453) < 1e-15 and out[3] is None
+
+
+def test_faithful_switches(spark):
+    df = spark.createDataFrame([("Acme, Inc., Sandbox Ltd.",)], "v string")
+    assert tuple(df.select(*text.slots("v", "d")).first()) == ("Acme", "Sandbox", None)
+    assert tuple(df.select(*text.slots("v", "d", faithful=True)).first()) == ("Acme", "ndbox", None)
+    d = datetime.date
+    assert one_col(spark, ["5 апр. 2019", "21 Aug, 2012"], dates.release_month) == [d(2019, 4, 1), d(2012, 8, 1)]
+    assert one_col(spark, ["5 апр. 2019", "Aug 2012 (EU)"], lambda c: dates.release_month(c, faithful=True)) == \
+        [d(2019, 3, 1), None]
+
+
+def test_faithful_usage_genres(spark):
+    from ludolake.plans.cleaned import usage_stats_frame
+    raw = spark.createDataFrame(
+        [(1, "A", "Dev", "Pub", None, 1, 1, 0, "0 .. 20,000", 0, 0, 0, 0, 100, 100, 0, "English", "Action, Adventure",
+          5, None, None, None, 1)],
+        "appid bigint, name string, developer string, publisher string, score_rank double, positive int, "
+        "negative int, userscore int, owners string, average_forever int, average_2weeks int, median_forever int, "
+        "median_2weeks int, price bigint, initialprice bigint, discount int, languages string, genre string, ccu int, "
+        "tags_indie int, tags_action int, tags_singleplayer int, ingest_seq bigint")
+    r = usage_stats_frame(raw).first()
+    assert (r.action, r.adventure, r.action_and_adventure) == (False, False, True)
+    r = usage_stats_frame(raw, faithful=True).first()
+    assert (r.genre2, r.action, r.action_and_adventure) == ("Action", True, False)
+
+
+def test_faithful_indie_sum_counts_stream_rows(spark):
+    from ludolake.plans.warehouse import top_indie_developers
+    fact = spark.createDataFrame([("Indie Co", "indie", 7, 100.0, s) for s in (1, 2, 3)],
+                                 "developer_name string, developer_type string, steam_app_id bigint, "
+                                 "revenue_boxleiter double, streamed_games_id bigint")
+    assert top_indie_developers(fact, "revenue_boxleiter", "revenue").first().revenue == 100.0
+    assert top_indie_developers(fact, "revenue_boxleiter", "revenue", faithful=True).first().revenue == 300.0
+
+
+def test_row_operators(spark):
+    df = spark.createDataFrame([("Foo Demo", 1), ("Bar", 2), (None, 3)], "t string, k int")
+    patched = cleaning.patch_by_pattern(df, "t", [("%Demo", "Foo"), ("Foo", "Baz")])
+    assert [r.t for r in patched.orderBy("k").collect()] == ["Baz", "Bar", None]
+    blank = cleaning.null_for_keys(df, "t", "k", [2])
+    assert [r.t for r in blank.orderBy("k").collect()] == ["Foo Demo", None, None]
+    nums = spark.createDataFrame([(0.0,), (1.0,), (5.0,), (9.0,), (None,)], "v double")
+    assert sorted(r.v for r in cleaning.trim_outliers(nums, "v", kth_largest=2).collect()) == [1.0]
+    renamed = cleaning.select_rename(spark.createDataFrame([(1, 2, 3)], "`a.b` int, c int, d int"), {"a.b": "ab"}, [2])
+    assert renamed.columns == ["ab", "c"]
