@@ -72,16 +72,18 @@ def dense_rank_ids(df: DataFrame, order: Sequence[str], id_col: str, materialize
                    ties: bool = False) -> DataFrame:
     """Add ``id_col`` = the 1-based rank of ``order``.
 
-    ``order`` should be unique per row.  With ``ties=True`` equal keys share
-    the rank of their first row (SQL ``RANK``), via an aggregate per key that
-    combines map-side.
-
     Scales without a single-partition window: rows are range-partitioned and
     sorted on ``order``; each row's position inside its partition comes from
     ``monotonically_increasing_id``; the sorted rows are materialised (so both
     passes see the same partitions); then a per-partition count (one row per
     partition) gives each partition's offset, joined back by broadcast.
 
+    ``order`` should be (nearly) unique, as for surrogate keys: equal keys
+    share one range partition.  Without ``ties`` equal keys get consecutive
+    ranks in any order (``ROW_NUMBER``); with ``ties=True`` they share the rank
+    of their first row (``RANK``), from a window on the rank keys that the
+    range partitioning already satisfies, so it adds no shuffle.
+
     ``materialize`` is a callable ``(DataFrame, label) -> DataFrame`` that
     writes its input and reads it back.
     """
@@ -91,6 +93,8 @@ def dense_rank_ids(df: DataFrame, order: Sequence[str], id_col: str, materialize
                    .sortWithinPartitions(*order)
                    .withColumn("__part", F.spark_partition_id())
                    .withColumn("__pos", F.monotonically_increasing_id()))
+    if ties:
+        sorted_rows = sorted_rows.withColumn("__pos", F.min("__pos").over(Window.partitionBy(*order)))
     stored = materialize(sorted_rows, f"ranked_{id_col}")
     # Position within the partition: the low 33 bits of the generated id.
     stored = stored.withColumn("__pos", F.col("__pos") - F.shiftleft(F.col("__part").cast("bigint"), 33))
@@ -101,10 +105,5 @@ def dense_rank_ids(df: DataFrame, order: Sequence[str], id_col: str, materialize
         .alias("__offset"))
     # ``offsets`` has one row per partition, so broadcasting it is bounded.
     ranked = stored.join(F.broadcast(offsets), "__part")
-    cols = [c for c in df.columns]
-    out = ranked.select(
-        (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__pos") + 1).alias(id_col), *cols)
-    if ties:
-        first = out.groupBy(*order).agg(F.min(id_col).alias("__rank"))
-        out = out.join(first, order).select(F.col("__rank").alias(id_col), *cols)
-    return out
+    return ranked.select(
+        (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__pos") + 1).alias(id_col), *df.columns)
