@@ -181,16 +181,14 @@ def store_details_frame(raw: DataFrame) -> DataFrame:
 
 
 def clean_store_details(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The cleaned store-API details, one row per app."""
+    """The cleaned store-API details, one row per app (markup-free texts are kept in the table)."""
     lake = Lake.of(spark, lake_dir)
-
-    def build() -> DataFrame:
-        full = lake.write(store_details_frame(lake.raw("store_details_raw")), "store_details_full")
+    first = not lake.has("store_details")
+    full = lake.table("store_details", lambda: store_details_frame(lake.raw("store_details_raw")))
+    if first:
         lake.record("store_details.unparsed_release_texts",
                     full.filter(F.col("release_date").isNull()).count())
-        return full.select(*STORE_DETAIL_COLUMNS)
-
-    return lake.table("store_details_clean", build)
+    return full.select(*STORE_DETAIL_COLUMNS)
 
 
 def strip_description_markup(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -347,14 +345,16 @@ def stream_duplicates_frame(raw: DataFrame) -> DataFrame:
 
 
 def stream_duplicate_report(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Stream poll rows that have exact twins, one row per group of copies."""
-    return stream_duplicates_frame(Lake.of(spark, lake_dir).raw("stream_polls"))
+    """Stream poll rows that have exact twins, one row per group of copies (a published report)."""
+    lake = Lake.of(spark, lake_dir)
+    return lake.table("reports/stream_duplicates", lambda: stream_duplicates_frame(lake.raw("stream_polls")))
 
 
 def stream_null_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Type, row count, nulls and empty strings per column of the stream polls."""
+    """Type, row count, nulls and empty strings per column of the stream polls (a published report)."""
     from ludolake.operators.stats import null_profile
-    return null_profile(Lake.of(spark, lake_dir).raw("stream_polls"), count_empty=True)
+    lake = Lake.of(spark, lake_dir)
+    return lake.table("reports/stream_nulls", lambda: null_profile(lake.raw("stream_polls"), count_empty=True))
 
 
 def clean_stream_polls(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -362,8 +362,8 @@ def clean_stream_polls(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake.of(spark, lake_dir)
 
     def build() -> DataFrame:
-        lake.table("reports/stream_duplicates", lambda: stream_duplicate_report(spark, lake_dir))
-        lake.table("reports/stream_nulls", lambda: stream_null_profile(spark, lake_dir))
+        stream_duplicate_report(spark, lake_dir)
+        stream_null_profile(spark, lake_dir)
         return stream_polls_frame(lake.raw("stream_polls"))
 
     return lake.table("twitch", build)

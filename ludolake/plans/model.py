@@ -168,11 +168,20 @@ def build_developed_games(spark: SparkSession, lake_dir: str) -> DataFrame:
         return links.select("developed_games_id", "steam_app_id", "title", "developer_id", "developer_name")
 
     links = lake.table("developed_games", build)
-    lake.table("refs/game_developed_games", lambda: links.groupBy("steam_app_id")
-               .agg(F.min("developed_games_id").alias("developed_games_id")))
+    lake.table("refs/game_developed_games", lambda: _first_link_per_game(links))
     return links
 
 
+def _first_link_per_game(links: DataFrame) -> DataFrame:
+    return links.groupBy("steam_app_id").agg(F.min("developed_games_id").alias("developed_games_id"))
+
+
+def game_developer_refs(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The back-reference stored per game: its smallest developed_games_id."""
+    links = build_developed_games(spark, lake_dir)
+    return Lake.of(spark, lake_dir).table("refs/game_developed_games", lambda: _first_link_per_game(links))
+
+
 def build_developer_dimension(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The complete developer dimension with dense ids and each studio's first link."""
     lake = Lake.of(spark, lake_dir)
