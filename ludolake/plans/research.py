@@ -83,16 +83,24 @@ def _media(spark: SparkSession, lake_dir: str, upper: float | None) -> DataFrame
 
 
 def media_effect_summary_frame(media: DataFrame, materialize) -> DataFrame:
-    """Rounded means and exact medians of revenue with and without a successful film, and differences."""
-    moments = media.agg(
-        F.count_if(F.col("flag")).alias("n_true"), F.count_if(~F.col("flag")).alias("n_false"),
-        F.avg(F.when(F.col("flag"), F.col("revenue_boxleiter"))).alias("mean_true"),
-        F.avg(F.when(~F.col("flag"), F.col("revenue_boxleiter"))).alias("mean_false"))
-    med = exact_quantiles(media, ["flag"], "revenue_boxleiter", [0.5], materialize)
-    medians = med.agg(F.max(F.when(F.col("flag"), F.col("q_0"))).alias("median_true"),
-                      F.max(F.when(~F.col("flag"), F.col("q_0"))).alias("median_false"))
-    joined = moments.withColumn("__k", F.lit(1)).join(medians.withColumn("__k", F.lit(1)), "__k")
-    return joined.select(
+    """Rounded means and exact medians of revenue with and without a successful film, and differences.
+
+    Counts and means are one aggregate per flag; medians come from the
+    distributed exact quantiles; the two per-flag tables join on the flag and
+    fold into one row.
+    """
+    per_flag = media.groupBy("flag").agg(F.count(F.lit(1)).alias("n"), F.avg("revenue_boxleiter").alias("mean"))
+    med = exact_quantiles(media, ["flag"], "revenue_boxleiter", [0.5], materialize).select(
+        "flag", F.col("q_0").alias("median"))
+    rows = per_flag.join(med, "flag", "left")
+    one = rows.agg(
+        F.coalesce(F.max(F.when(F.col("flag"), F.col("n"))), F.lit(0)).cast("bigint").alias("n_true"),
+        F.coalesce(F.max(F.when(~F.col("flag"), F.col("n"))), F.lit(0)).cast("bigint").alias("n_false"),
+        F.max(F.when(F.col("flag"), F.col("mean"))).alias("mean_true"),
+        F.max(F.when(~F.col("flag"), F.col("mean"))).alias("mean_false"),
+        F.max(F.when(F.col("flag"), F.col("median"))).alias("median_true"),
+        F.max(F.when(~F.col("flag"), F.col("median"))).alias("median_false"))
+    return one.select(
         "n_true", "n_false", F.bround("mean_true", 0).alias("mean_true"),
         F.bround("mean_false", 0).alias("mean_false"),
         F.bround(F.col("mean_true") - F.col("mean_false"), 0).alias("mean_diff"),
