@@ -54,3 +54,9 @@ def release_month(c, faithful: bool = False) -> Column:
 def month_start(c) -> Column:
     """An ISO date text (or date) becomes the first day of its month; bad text gives null."""
     return F.trunc(F.try_to_date(col_of(c).cast("string"), "yyyy-MM-dd"), "month")
+
+
+def date_parts(c) -> list[Column]:
+    """Null-preserving year and month of a date as ``release_year`` and ``release_month``."""
+    d = col_of(c)
+    return [F.year(d).alias("release_year"), F.month(d).alias("release_month")]

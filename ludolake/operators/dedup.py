@@ -55,6 +55,19 @@ def distinct_rows(df: DataFrame, ignore: Sequence[str] = ("ingest_seq",)) -> Dat
     return keep_first(df, data, list(ignore))
 
 
+def union_padded(frames: Sequence[DataFrame]) -> DataFrame:
+    """SQL ``UNION`` by column name: narrower frames are padded with NULL, then duplicates dropped."""
+    return append_batches(frames).distinct()
+
+
+def append_batches(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union by column name (``UNION ALL``), padding missing columns with NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def duplicate_groups(df: DataFrame, ignore: Sequence[str] = ("ingest_seq",),
                      order: str = "ingest_seq") -> DataFrame:
     """Groups of two or more rows equal on every column except ``ignore``.

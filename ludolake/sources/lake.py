@@ -61,6 +61,16 @@ def replace_table(df: DataFrame, path: str, schema: list[tuple[str, str]] | None
     out.write.mode("overwrite").format(fmt).save(path)
 
 
+def consolidate_snapshots(spark: SparkSession, prefix: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Every file under ``prefix`` in one table, duplicates kept, with the file each row came from.
+
+    The file path comes from the hidden ``_metadata`` column of the file
+    source, so no listing happens on the driver beyond Spark's own.
+    """
+    df = spark.read.schema(schema).format(fmt).option("recursiveFileLookup", True).load(prefix)
+    return df.select("*", F.col("_metadata.file_path").alias("source_file"))
+
+
 STREAM_MASTER_COLUMNS = cleaned.STREAM_COLUMNS
 
 

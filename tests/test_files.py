@@ -54,3 +54,21 @@ def test_read_query(spark, sf0001):
     tables.read_raw(spark, sf0001, "film_genres").createOrReplaceTempView("film_genres_view")
     assert tables.read_query(spark, "film_genres_view").count() == \
         tables.read_query(spark, "SELECT * FROM film_genres_view WHERE id IS NOT NULL").count()
+
+
+def test_consolidate_snapshots_keeps_every_row_and_its_file(spark, sf0001, tmp_path):
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{sf0001}/stream_polls.parquet")
+    (tmp_path / "polls" / "day=1").mkdir(parents=True)
+    pq.write_table(table.slice(0, 100), tmp_path / "polls" / "day=1" / "a.parquet")
+    pq.write_table(table.slice(50, 100), tmp_path / "polls" / "b.parquet")
+    df = lake.consolidate_snapshots(spark, str(tmp_path / "polls"), RAW_SCHEMAS["stream_polls"])
+    assert df.count() == 200 and df.select("source_file").distinct().count() == 2
+
+
+def test_union_helpers(spark):
+    from ludolake.operators.dedup import append_batches, union_padded
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k int, v string")
+    b = spark.createDataFrame([(2,)], "k int")
+    assert append_batches([a, b]).count() == 3
+    assert sorted((r.k, r.v) for r in union_padded([a, b]).collect()) == [(1, "x"), (2, None)]
