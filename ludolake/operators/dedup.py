@@ -101,8 +101,9 @@ def dense_rank_ids(df: DataFrame, order: Sequence[str], id_col: str, materialize
     writes its input and reads it back.
     """
     order = list(order)
-    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    sorted_rows = (df.repartitionByRange(n, *order)
+    # No fixed partition count: AQE sizes the range shuffle from the data and
+    # may only merge adjacent ranges, which keeps the global order intact.
+    sorted_rows = (df.repartitionByRange(*order)
                    .sortWithinPartitions(*order)
                    .withColumn("__part", F.spark_partition_id())
                    .withColumn("__pos", F.monotonically_increasing_id()))

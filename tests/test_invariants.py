@@ -47,3 +47,16 @@ def test_media_summary_ignores_partitioning(spark, scratch):
     a = media_effect_summary_frame(media.repartition(1), scratch).collect()[0]
     b = media_effect_summary_frame(media.repartition(7), scratch).collect()[0]
     assert a == b and a.n_true == 99 and a.median_true == 150.0
+
+
+def test_dense_ids_survive_coalesced_range_shuffle(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "97")
+    try:
+        df = spark.range(0, 20000).select(((F.col("id") * 7919) % 20011).alias("x")).repartition(13)
+        ranked = dedup.dense_rank_ids(df, ["x"], "i", scratch)
+        got = sorted((r.i, r.x) for r in ranked.collect())
+        assert [i for i, _ in got] == list(range(1, 20001))
+        assert [x for _, x in got] == sorted(x for _, x in got)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
