@@ -31,7 +31,7 @@ def release_month(c, faithful: bool = False) -> Column:
     N of a Chinese ``N月``; the year is a four-digit number in the text.
     ``Coming soon``, ``Q3 2026`` and empty texts give null.
 
-    ``faithful=True`` reproduces the original parser: Russian April counts as
+    ``faithful=True`` reproduces the legacy parser: Russian April counts as
     March and the year is the text's last four characters.
     """
     text = col_of(c)

@@ -40,7 +40,7 @@ def _legal_form_pattern() -> str:
 
 LEGAL_FORM_PATTERN = _legal_form_pattern()
 
-#: The original cleaning's removals, in order, as case-insensitive substrings
+#: The legacy cleaning's removals, in order, as case-insensitive substrings
 #: (so ``Sandbox`` loses its ``Sa``); used only with ``faithful=True``.
 FAITHFUL_NAME_REMOVALS = [",Ltd.", ", Ltd.", "Ltd.", "Ltd", ", LLC,", ", LLC", ",LLC", "LLC", "LLC.", "GmbH",
                           ",Co.", "Co.", ",Inc", ",Inc.", ", Inc.", ", Inc", "Inc.,", "Inc.", "S.A.", "SA", "S.L.",
@@ -56,7 +56,7 @@ def unicode_trim(c) -> Column:
 def clean_company_name(c, faithful: bool = False) -> Column:
     """Name rule: drop legal forms as whole tokens, signs and quotes, then trim.
 
-    ``faithful=True`` applies the original ordered substring removals instead.
+    ``faithful=True`` applies the legacy ordered substring removals instead.
     """
     if faithful:
         x = col_of(c)

@@ -226,7 +226,7 @@ def usage_stats_frame(raw: DataFrame, faithful: bool = False) -> DataFrame:
     """Usage statistics: one row per app and per title, prices in units, slots and flags.
 
     Keeps three genre and developer slots; the published view shows two.
-    ``faithful=True`` reproduces the original, which overwrote genre2 with
+    ``faithful=True`` reproduces the legacy rule, which overwrote genre2 with
     genre1 (so the action-and-adventure flag is never set).
     """
     record = raw.drop(*[c for c in raw.columns if c.startswith("tags_")])

@@ -146,9 +146,9 @@ def _developer_base(spark: SparkSession, lake_dir: str) -> DataFrame:
 def developed_games_frame(games: DataFrame, developers: DataFrame, materialize) -> DataFrame:
     """One link per game and studio named in any of its three slots.
 
-    The three-way OR of the reference join becomes an explode of the distinct
-    slot names and an equi-join, which plans as a hash or sort-merge join
-    rather than a nested loop.
+    A join on "name equals slot 1, 2 or 3" would plan as a nested loop; an
+    explode of the distinct slot names and an equi-join plans as a hash or
+    sort-merge join instead.
     """
     names = F.array_distinct(F.filter(F.array("developer1", "developer2", "developer3"),
                                       lambda x: F.length(x) > 0))
@@ -307,7 +307,7 @@ def build_streamed_games(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def streamed_games_by_headline(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Stream polls linked to games by the stream headline, as the original link did."""
+    """Stream polls linked to games by the stream headline (the legacy link rule)."""
     lake = Lake.of(spark, lake_dir)
 
     def build() -> DataFrame:

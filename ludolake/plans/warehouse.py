@@ -150,7 +150,7 @@ def top_indie_developers(fact: DataFrame, measure: str, alias: str, k: int = 5,
     """The ``k`` named indie developers with the largest summed per-game ``measure``.
 
     One row per (developer, game) first, so stream rows do not repeat a game
-    (``faithful=True`` sums every fact row, as the original view did).
+    (``faithful=True`` sums every fact row, as the legacy view did).
     Ties are broken by name; the top-k is a bounded ``TakeOrderedAndProject``.
     """
     rows = fact.filter((F.col("developer_type") == "indie") & F.col("developer_name").isNotNull()
