@@ -26,10 +26,13 @@ def landed_poll_files(lake_dir: str) -> str:
 MASTER_COLUMNS = ["ingest_seq", "id", "user_id", "game_id", "game_name", "viewer_count", "snapshot_ts"]
 
 
-def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """Landed stream-poll files under ``source`` as a stream with the declared schema."""
-    return (spark.readStream.schema(RAW_SCHEMAS["stream_polls"])
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 100,
+                fmt: str = "parquet") -> DataFrame:
+    """Landed stream-poll files under ``source`` (Parquet, or headed CSV) as a stream with the declared schema."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["stream_polls"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
+    return reader.format(fmt).load(source)
 
 
 def run_to_sink(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
@@ -43,9 +46,10 @@ def run_to_sink(stream: DataFrame, sink: str, checkpoint: str, available_now: bo
     return writer.start()
 
 
-def ingest_snapshots_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> StreamingQuery:
+def ingest_snapshots_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                            fmt: str = "parquet") -> StreamingQuery:
     """Append each newly landed poll row to the master table once; resumes from ``checkpoint``."""
-    polls = poll_stream(spark, source).select(*cleaned.STREAM_COLUMNS)
+    polls = poll_stream(spark, source, fmt=fmt).select(*cleaned.STREAM_COLUMNS)
     return run_to_sink(polls, sink, checkpoint)
 
 

@@ -38,3 +38,13 @@ def test_linking_stream_equals_batch(spark, sf0001):
     assert batch.select(*streamed.columns).exceptAll(streamed).count() == 0
     again = ingest.streamed_games_stream(spark, sf0001)
     assert again.count() == batch.count()
+
+
+def test_master_stream_reads_landed_csv(spark, sf0001, tmp_path):
+    polls = spark.read.parquet(f"{sf0001}/stream_polls.parquet")
+    landing = str(tmp_path / "csv")
+    polls.limit(300).write.option("header", True).option("escape", '"').csv(landing)
+    lake = Lake.of(spark, str(tmp_path / "lake_csv"))
+    q = ingest.ingest_snapshots_stream(spark, landing, lake.path("m"), lake.path("m_ck"), fmt="csv")
+    q.awaitTermination()
+    assert spark.read.parquet(lake.path("m")).count() == 300
