@@ -9,8 +9,18 @@ import pytest
 from ludolake.plans import cleaned, model, quality, warehouse
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def lake_dir(request):
+    from conftest import data_root
+    path = data_root() / request.param
+    if not path.exists():
+        pytest.skip(f"no {request.param} tables")
+    return str(path)
+
+
 @pytest.fixture(scope="module")
-def frames(spark, sf001):
+def frames(spark, lake_dir):
+    sf001 = lake_dir
     get = lambda df: df.toPandas()
     return {
         "usage": get(cleaned.usage_stats_table(spark, sf001)),
@@ -58,8 +68,8 @@ def test_games_match_brute_force(frames):
         np.testing.assert_allclose(got[c].astype(float), want[c].astype(float), rtol=1e-12, equal_nan=True)
 
 
-def test_model_constraints_hold(spark, sf001):
-    rows = {r.rule: r.violations for r in quality.check_model_constraints(spark, sf001).collect()}
+def test_model_constraints_hold(spark, lake_dir):
+    rows = {r.rule: r.violations for r in quality.check_model_constraints(spark, lake_dir).collect()}
     assert len(rows) == 10 and all(v == 0 for v in rows.values()), rows
 
 
@@ -124,7 +134,8 @@ def test_fact_fan_out(frames):
     assert len(frames["fact"]) == expected
 
 
-def test_indie_top_five_counts_each_game_once(spark, sf001, frames):
+def test_indie_top_five_counts_each_game_once(spark, lake_dir, frames):
+    sf001 = lake_dir
     f = frames["fact"]
     rows = f[(f["developer_type"] == "indie") & f["developer_name"].notna() & f["revenue_boxleiter"].notna()]
     per = rows.drop_duplicates(["developer_name", "steam_app_id"]).groupby("developer_name")["revenue_boxleiter"].sum()
@@ -135,7 +146,8 @@ def test_indie_top_five_counts_each_game_once(spark, sf001, frames):
     assert list(got["rank"]) == list(range(1, len(got) + 1))
 
 
-def test_views_match_pandas(spark, sf001, frames):
+def test_views_match_pandas(spark, lake_dir, frames):
+    sf001 = lake_dir
     f = frames["fact"]
     top = warehouse.consultant_top_title(spark, sf001).toPandas().set_index("title").sort_index()
     want = f.groupby("title")[["revenue_boxleiter", "viewer_count"]].mean()
@@ -152,7 +164,8 @@ def test_views_match_pandas(spark, sf001, frames):
     assert (pd.to_datetime(rel["release_date"]) > pd.Timestamp("2000-01-01")).all()
 
 
-def test_streams_match_on_game_name_only(frames, spark, sf001):
+def test_streams_match_on_game_name_only(frames, spark, lake_dir):
+    sf001 = lake_dir
     polls = cleaned.clean_stream_polls(spark, sf001).toPandas()
     titles = set(frames["games"]["title"])
     assert len(frames["streams"]) == polls["game_name"].isin(titles).sum()
