@@ -143,20 +143,39 @@ def join_labels(a, b) -> Column:
 
 TAG_PATTERN = r"<[^>]*>"
 
+#: Legacy markup removals, applied in order as case-insensitive literals:
+#: the list used for requirements, and the additions used for descriptions and languages.
+LEGACY_TAGS = ["<br>", "</br>", "<br />", "<li>", "</li>", "<p>", "</p>", "<strong>", "</strong>",
+               '<ul class="bb_ul">', "</ul>", '<h2 class="bb_tag">', "</h2>"]
+LEGACY_TEXT_TAGS = ["<a href=", "<img src=", "<h1>", "</h1>", "<i>", "</i>", "<a>", "</a>"]
 
-def strip_tags(c) -> Column:
-    """Remove every tag from ``<`` to the next ``>``; entities stay as written."""
+
+def _remove_literals(c: Column, literals) -> Column:
+    for literal in literals:
+        c = F.regexp_replace(c, "(?i)" + _quote(literal), "")
+    return c
+
+
+def strip_tags(c, faithful: bool = False) -> Column:
+    """Remove every tag from ``<`` to the next ``>``; entities stay as written.
+
+    ``faithful=True`` removes only the legacy tag list, which leaves link and
+    image attributes behind.
+    """
+    if faithful:
+        return _remove_literals(col_of(c), LEGACY_TAGS + LEGACY_TEXT_TAGS)
     return F.regexp_replace(col_of(c), TAG_PATTERN, "")
 
 
-def strip_requirements(c) -> Column:
+def strip_requirements(c, faithful: bool = False) -> Column:
     """Tags removed, and carriage returns, line feeds and tabs too."""
-    return F.regexp_replace(strip_tags(c), "[\r\n\t]", "")
+    stripped = _remove_literals(col_of(c), LEGACY_TAGS) if faithful else strip_tags(c)
+    return F.regexp_replace(stripped, "[\r\n\t]", "")
 
 
-def strip_languages(c) -> Column:
+def strip_languages(c, faithful: bool = False) -> Column:
     """Tags removed; each audio-support star becomes one space."""
-    return F.replace(strip_tags(c), F.lit("*"), F.lit(" "))
+    return F.replace(strip_tags(c, faithful), F.lit("*"), F.lit(" "))
 
 
 def parse_list_literal(c, element_type: str = "string") -> Column:

@@ -24,9 +24,13 @@ FACT_COLUMNS = [
 
 
 def fact_frame(games: DataFrame, links: DataFrame, developers: DataFrame, streams: DataFrame,
-               media: DataFrame) -> DataFrame:
+               media: DataFrame, faithful: bool = False) -> DataFrame:
     """Games left-joined to developer links, the dimension, stream rows and the first media link.
 
+    ``faithful=True`` reproduces the legacy join through the stored
+    back-references: a game's smallest link id against each studio's smallest
+    link id, so a studio with several games is named on only one of them.
+
     The small side (games x links x dimension x media link) is assembled first.
     The stream fan-out is an inner join plus an anti-join for games without
     streams, so AQE may split the hot game's stream partition on either side
@@ -39,9 +43,15 @@ def fact_frame(games: DataFrame, links: DataFrame, developers: DataFrame, stream
         F.col("average_playtime_forever").cast("double").alias("average_playtime_forever"))
     dim = developers.select("developer_id", "developer_name", "developer_type", "country", "city")
     first_media = model.first_media_link(media).select("steam_app_id", "has_successful_movie_or_serie")
-    side = (g.join(links.select("steam_app_id", "developer_id"), "steam_app_id", "left")
-            .join(dim, "developer_id", "left")
-            .join(first_media, "steam_app_id", "left"))
+    if faithful:
+        game_refs = links.groupBy("steam_app_id").agg(F.min("developed_games_id").alias("developed_games_id"))
+        dev_refs = developers.select("developed_games_id", "developer_name", "developer_type", "country", "city")
+        side = (g.join(game_refs, "steam_app_id", "left").join(dev_refs, "developed_games_id", "left")
+                .drop("developed_games_id").join(first_media, "steam_app_id", "left"))
+    else:
+        side = (g.join(links.select("steam_app_id", "developer_id"), "steam_app_id", "left")
+                .join(dim, "developer_id", "left")
+                .join(first_media, "steam_app_id", "left"))
     s = streams.select("steam_app_id", "streamed_games_id", "user_name", "language",
                        F.col("viewer_count").cast("double").alias("viewer_count"))
     with_streams = side.join(s, "steam_app_id")

@@ -165,3 +165,34 @@ def test_row_operators(spark):
     assert sorted(r.v for r in cleaning.trim_outliers(nums, "v", kth_largest=2).collect()) == [1.0]
     renamed = cleaning.select_rename(spark.createDataFrame([(1, 2, 3)], "`a.b` int, c int, d int"), {"a.b": "ab"}, [2])
     assert renamed.columns == ["ab", "c"]
+
+
+def test_faithful_markup(spark):
+    html = '<p>Hi <a href="u">x</a></p>'
+    assert one_col(spark, [html], text.strip_tags) == ["Hi x"]
+    assert one_col(spark, [html], lambda c: text.strip_tags(c, faithful=True)) == ['Hi "u">x']
+    req = '<UL class="bb_ul"><li>OS:\r\n Win<br /></li></ul><em>x</em>'
+    assert one_col(spark, [req], lambda c: text.strip_requirements(c, faithful=True)) == ["OS: Win<em>x</em>"]
+
+
+def test_faithful_fact_names_a_studio_once(spark):
+    from ludolake.plans.warehouse import fact_frame
+    games = spark.createDataFrame(
+        [(1, "A"), (2, "B")], "steam_app_id bigint, title string").select(
+        "steam_app_id", "title", *[F.lit(None).cast(t).alias(c) for c, t in [
+            ("release_date", "date"), ("genre1", "string"), ("genre2", "string"), ("tag1", "string"),
+            ("tag2", "string"), ("tag3", "string"), ("is_free", "boolean"), ("initial_price", "double"),
+            ("revenue_gameachievements", "double"), ("revenue_gamestats", "double"), ("revenue_boxleiter", "double"),
+            ("total_ratings", "double"), ("positivity", "double"), ("average_playtime_forever", "int")]])
+    links = spark.createDataFrame([(1, 1, 7), (2, 2, 7)], "developed_games_id bigint, steam_app_id bigint, developer_id bigint")
+    devs = spark.createDataFrame([(7, "Studio", "indie", "X", "Y", 1)],
+                                 "developer_id bigint, developer_name string, developer_type string, country string, "
+                                 "city string, developed_games_id bigint")
+    streams = spark.createDataFrame([], "steam_app_id bigint, streamed_games_id bigint, user_name string, "
+                                        "language string, viewer_count bigint")
+    media = spark.createDataFrame([], "steam_app_id bigint, has_same_genre_id bigint, movie_and_series_vote_average double, "
+                                      "movie_and_series_vote_count double, movie_and_series_popularity double, "
+                                      "has_successful_movie_or_serie boolean")
+    named = lambda df: sorted((r.title, r.developer_name) for r in df.collect())
+    assert named(fact_frame(games, links, devs, streams, media)) == [("A", "Studio"), ("B", "Studio")]
+    assert named(fact_frame(games, links, devs, streams, media, faithful=True)) == [("A", "Studio"), ("B", None)]
