@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.functions.dates import month_start, release_month
+from ludolake.functions.numeric import cents_to_units
 from ludolake.functions.text import (
     array_slots, clean_company_name, clean_title, cut_at_marker, exactly_one_is, genre_flags,
     id_after, join_labels, parse_description_list, parse_list_literal, slots, strip_languages,
@@ -156,8 +157,8 @@ def store_details_frame(raw: DataFrame) -> DataFrame:
         clean_title("name").alias("title"),
         F.col("type").alias("game_type"),
         "required_age", "is_free",
-        (F.col("price_overview_initial") / 100.0).alias("initial_price"),
-        (F.col("price_overview_final") / 100.0).alias("current_price"),
+        cents_to_units("price_overview_initial").alias("initial_price"),
+        cents_to_units("price_overview_final").alias("current_price"),
         F.col("price_overview_discount_percent").cast("double").alias("discount"),
         F.col("metacritic_score").cast("double").alias("metacritic_score"),
         F.col("recommendations_total").cast("double").alias("total_nr_recommendations"),
@@ -241,8 +242,8 @@ def usage_stats_frame(raw: DataFrame, faithful: bool = False) -> DataFrame:
         F.col("average_2weeks").alias("average_playtime_2weeks"),
         F.col("median_forever").alias("median_playtime_forever"),
         F.col("median_2weeks").alias("median_playtime_2weeks"),
-        (F.col("price") / 100.0).alias("current_price"),
-        (F.col("initialprice") / 100.0).alias("initial_price"),
+        cents_to_units("price").alias("current_price"),
+        cents_to_units("initialprice").alias("initial_price"),
         "discount", "ccu",
         *slots("genre", "genre"),
         *slots("developer", "developer"),

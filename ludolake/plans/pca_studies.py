@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.operators.cleaning import exclude_values
+from ludolake.functions.dates import date_parts
 from ludolake.operators.pca import PcaFit, finite_columns, fit_pca, impute_median, project, standardize
 from ludolake.plans import model
 from ludolake.plans.zone import Lake
@@ -62,8 +62,8 @@ def feature_frame(games_linked: DataFrame) -> DataFrame:
         "steam_app_id", "genre1", "release_date", "has_successful_movie_or_serie",
         F.year("release_date").cast("string").alias("release_label"),
         *[F.col(c).cast("double").alias(c) for c in FEATURES if c not in ("release_year", "release_month")],
-        F.year("release_date").cast("double").alias("release_year"),
-        F.month("release_date").cast("double").alias("release_month"),
+        *[part.cast("double").alias(part_name) for part, part_name in
+          zip(date_parts("release_date"), ["release_year", "release_month"])],
     )
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from helpers import canonical, spark_rows
 from ludolake.operators.cleaning import normalize_nulls

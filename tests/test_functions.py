@@ -196,3 +196,19 @@ def test_faithful_fact_names_a_studio_once(spark):
     named = lambda df: sorted((r.title, r.developer_name) for r in df.collect())
     assert named(fact_frame(games, links, devs, streams, media)) == [("A", "Studio"), ("B", "Studio")]
     assert named(fact_frame(games, links, devs, streams, media, faithful=True)) == [("A", "Studio"), ("B", None)]
+
+
+def test_small_helpers(spark):
+    from ludolake.operators import ranking
+    df = spark.createDataFrame([("a", 1, 2.5, True), ("b", None, None, False), (None, 3, 1.0, None)],
+                               "s string, i int, d double, b boolean")
+    assert cleaning.select_numeric(df).columns == ["i", "d"]
+    assert cleaning.keep_values(df, "s", ["a"]).count() == 1
+    assert cleaning.drop_missing(df, ["i"]).count() == 2 and cleaning.drop_missing(df).count() == 1
+    assert sorted(r.i for r in cleaning.fill_missing(df, {"i": 0}).collect()) == [0, 1, 3]
+    assert [r.s for r in ranking.preview(df, [("i", False)], 2).collect()] == ["b", None]
+    assert [r.value for r in ranking.distinct_values(df, "s").collect()] == ["a", "b", None]
+    assert one_col(spark, ["1,234", "56%", "x", None], numeric.parse_number) == [1234.0, 56.0, None, None]
+    assert one_col(spark, [1999, None], numeric.cents_to_units, "bigint") == [19.99, None]
+    d = spark.createDataFrame([(datetime.date(2019, 4, 1),), (None,)], "d date")
+    assert [tuple(r) for r in d.select(*dates.date_parts("d")).collect()] == [(2019, 4), (None, None)]
