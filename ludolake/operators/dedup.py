@@ -24,6 +24,10 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("inge
     """
     keys, order = list(keys), list(order)
     payload = [c for c in df.columns if c not in keys and c not in order]
+    if not payload and len(order) == 1:
+        # Nothing to carry along: a plain min/max runs as a hash aggregate.
+        pick_one = F.max(order[0]) if descending else F.min(order[0])
+        return df.groupBy(*keys).agg(pick_one.alias(order[0])).select(*df.columns)
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                       *[F.col(c) for c in payload])
     pick = F.max(packed) if descending else F.min(packed)
