@@ -15,14 +15,15 @@ def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
 
 
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k_max: int,
-                    rank_col: str = "rank", salts: int = 16, salt_key: Sequence[str] = ()) -> DataFrame:
+                    rank_col: str = "rank", salts: int = 0, salt_key: Sequence[str] = ()) -> DataFrame:
     """Rows ranked 1..k_max within each group by ``order`` (a total order), with ``rank_col``.
 
-    Two stages: first the top ``k_max`` within (group, salt) where the salt is
-    a hash of ``salt_key`` modulo ``salts``, so a group holding a third of all
-    rows is spread over ``salts`` tasks; then the exact top ``k_max`` among
-    those at most ``salts * k_max`` candidates per group.  The result equals a
-    single-window ``row_number`` and no row is dropped before it is ranked.
+    A ``row_number`` filtered to ``<= k_max`` plans as a partial
+    ``WindowGroupLimit`` before the exchange: every map task ships at most
+    ``k_max`` rows per group, so a group holding a third of all rows is cut down
+    before the shuffle.  ``salts`` adds an explicit first stage over
+    (group, hash of ``salt_key`` modulo ``salts``) for sessions where that
+    optimisation is switched off.  No row is dropped before it is ranked.
     """
     groups = list(groups)
     if salt_key and salts > 1:

@@ -16,23 +16,28 @@ GAMES_PER_POLL = 19
 
 
 def top_streams_frame(polls: DataFrame, games: int = GAMES_PER_POLL, first: int = TOP_GAME_STREAMS,
-                      others: int = OTHER_GAME_STREAMS) -> DataFrame:
+                      others: int = OTHER_GAME_STREAMS, materialize=None) -> DataFrame:
     """Per poll, the most watched streams of the most watched games.
 
-    Games are ranked per poll by summed viewers (an aggregate, reduced
-    map-side); streams are ranked within each kept game with a salted two-stage
-    top-k, so a hot game's streams are not ranked in a single task.
+    Exact copies are removed once (a hash aggregate over every column) and,
+    with ``materialize``, the four needed columns are written so both branches
+    read them instead of deduplicating the polls twice.  Games are ranked per
+    poll by summed viewers (reduced map-side); streams are ranked within each
+    kept game by a top-k whose partial limit runs before the shuffle, so a hot
+    game's streams never reach one task whole.
     """
     rows = distinct_rows(polls.select("snapshot_ts", "game_id", "id", "viewer_count", "user_id", "user_login",
                                       "user_name", "game_name", "type", "title", "started_at", "language",
                                       "thumbnail_url", "tag_ids", "is_mature", "ingest_seq"))
     rows = rows.filter(F.col("game_id") != 0).select("snapshot_ts", "game_id", "id", "viewer_count")
+    if materialize is not None:
+        rows = materialize(rows, "poll_streams")
     per_game = rows.groupBy("snapshot_ts", "game_id").agg(F.sum("viewer_count").alias("viewers"))
     ranked_games = top_k_per_group(per_game, ["snapshot_ts"], [F.col("viewers").desc(), F.col("game_id").asc()],
                                    games, "game_rank")
     kept = rows.join(ranked_games.select("snapshot_ts", "game_id", "game_rank"), ["snapshot_ts", "game_id"])
     streams = top_k_per_group(kept, ["snapshot_ts", "game_id"], [F.col("viewer_count").desc(), F.col("id").asc()],
-                              first, "stream_rank", salt_key=["id"])
+                              first, "stream_rank")
     limit = F.when(F.col("game_rank") == 1, F.lit(first)).otherwise(F.lit(others))
     return streams.filter(F.col("stream_rank") <= limit).select(
         "snapshot_ts", "game_rank", "game_id", "stream_rank", "id", "viewer_count")
@@ -40,4 +45,5 @@ def top_streams_frame(polls: DataFrame, games: int = GAMES_PER_POLL, first: int
 
 def top_streams_per_game(spark: SparkSession, lake_dir: str) -> DataFrame:
     """For each poll, 100 streams of the top game and 25 of each of the next 18."""
-    return top_streams_frame(Lake.of(spark, lake_dir).raw("stream_polls"))
+    lake = Lake.of(spark, lake_dir)
+    return top_streams_frame(lake.raw("stream_polls"), materialize=lake.scratch)
