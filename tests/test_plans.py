@@ -45,3 +45,8 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(viewer_count), GreaterThan(viewer_count,100)]" in text
     assert "ReadSchema: struct<id:bigint,viewer_count:bigint>" in text
+
+
+def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
+    text = plan_text(streams.top_streams_per_game(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text
