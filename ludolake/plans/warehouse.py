@@ -24,7 +24,7 @@ FACT_COLUMNS = [
 
 
 def fact_frame(games: DataFrame, links: DataFrame, developers: DataFrame, streams: DataFrame,
-               media: DataFrame, faithful: bool = False) -> DataFrame:
+               media: DataFrame, faithful: bool = False, materialize=None) -> DataFrame:
     """Games left-joined to developer links, the dimension, stream rows and the first media link.
 
     ``faithful=True`` reproduces the legacy join through the stored
@@ -52,6 +52,9 @@ def fact_frame(games: DataFrame, links: DataFrame, developers: DataFrame, stream
         side = (g.join(links.select("steam_app_id", "developer_id"), "steam_app_id", "left")
                 .join(dim, "developer_id", "left")
                 .join(first_media, "steam_app_id", "left"))
+    if materialize is not None:
+        # Both branches of the stream fan-out read the game side; build it once.
+        side = materialize(side, "fact_game_side")
     s = streams.select("steam_app_id", "streamed_games_id", "user_name", "language",
                        F.col("viewer_count").cast("double").alias("viewer_count"))
     with_streams = side.join(s, "steam_app_id")
@@ -77,7 +80,7 @@ def build_fact_sheet(spark: SparkSession, lake_dir: str) -> DataFrame:
         return fact_frame(
             model.build_games(spark, lake_dir), model.build_developed_games(spark, lake_dir),
             model.build_developer_dimension(spark, lake_dir), model.build_streamed_games(spark, lake_dir),
-            model.build_has_same_genre(spark, lake_dir))
+            model.build_has_same_genre(spark, lake_dir), materialize=lake.scratch)
 
     first = not lake.has("fact_sheet")
     fact = lake.table("fact_sheet", build)
