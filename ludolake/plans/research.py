@@ -433,3 +433,29 @@ SCATTER_COLUMNS = ["total_ratings", "positivity", "revenue_boxleiter", "revenue_
 def scatter_matrix_bins(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Two-dimensional bin counts for every pair of numeric analysis columns."""
     return scatter_matrix_bins_frame(model.analysis_frame(spark, lake_dir), SCATTER_COLUMNS)
+
+
+def developer_portfolio_frame(games: DataFrame, links: DataFrame, developers: DataFrame, materialize) -> DataFrame:
+    """Per studio: games, summed and exact median review-based revenue, mean positivity.
+
+    Built from the link table (one row per game and studio), not from the fact
+    table, so stream rows never repeat a game.
+    """
+    rows = links.select("steam_app_id", "developer_id").join(
+        games.select("steam_app_id", "revenue_boxleiter", "positivity"), "steam_app_id")
+    moments = rows.groupBy("developer_id").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("revenue_boxleiter").alias("revenue_sum"),
+        F.avg("positivity").alias("positivity_mean"))
+    med = exact_quantiles(rows.filter(F.col("revenue_boxleiter").isNotNull()), ["developer_id"],
+                          "revenue_boxleiter", [0.5], materialize).select(
+        "developer_id", F.col("q_0").alias("revenue_median"))
+    dims = developers.select("developer_id", "developer_name", "developer_type", "country")
+    return (dims.join(moments, "developer_id").join(med, "developer_id", "left")
+            .select("developer_id", "developer_name", "developer_type", "country", "games", "revenue_sum",
+                    "revenue_median", "positivity_mean"))
+
+
+def developer_portfolio(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per studio with at least one game: its games, summed and median revenue, and mean positivity."""
+    return developer_portfolio_frame(model.build_games(spark, lake_dir), model.build_developed_games(spark, lake_dir),
+                                     model.build_developer_dimension(spark, lake_dir), Lake.of(spark, lake_dir).scratch)

@@ -146,3 +146,15 @@ def test_scatter_bins(spark, sf001, z):
     for r in cells.itertuples():
         assert h[r.x_bin - 1, r.y_bin - 1] == r.count
     assert len(got.groupby(["x_col", "y_col"])) == 30 or math.isnan(fr[x].max())
+
+
+def test_developer_portfolio(spark, sf001, z):
+    links = model.build_developed_games(spark, sf001).toPandas()
+    rows = links.merge(z["games"][["steam_app_id", "revenue_boxleiter", "positivity"]], on="steam_app_id")
+    want = rows.groupby("developer_id").agg(games=("steam_app_id", "size"),
+                                            revenue_sum=("revenue_boxleiter", lambda v: v.sum(min_count=1)),
+                                            revenue_median=("revenue_boxleiter", "median"),
+                                            positivity_mean=("positivity", "mean")).reset_index()
+    got = research.developer_portfolio(spark, sf001).select(
+        "developer_id", "games", "revenue_sum", "revenue_median", "positivity_mean")
+    same(got, want, digits=2)
