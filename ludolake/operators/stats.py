@@ -47,19 +47,39 @@ def unpivot_values(df: DataFrame, columns: Sequence[str], key: str = "column_nam
     return (df.select(*keep, F.inline(pairs)).filter(F.col(value).isNotNull()))
 
 
+#: Session setting: largest group (in values) whose exact quantiles are computed in memory.
+IN_MEMORY_QUANTILE_CONF = "spark.ludolake.exactQuantiles.inMemoryMaxGroupSize"
+IN_MEMORY_QUANTILE_DEFAULT = 1_000_000
+
+
 def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value: str,
                     probs: Sequence[float], materialize) -> DataFrame:
     """Exact quantiles by linear interpolation at 0-based position (n - 1) p, per group.
 
-    Distributed: values are range-partitioned and ranked (no group is held in
-    one task or in memory), then only the two neighbouring order statistics of
-    each requested position are joined back.  Returns ``groups, n, q_<i>``
-    with one column per probability, in order.
+    The largest group size is checked first (one aggregate).  Groups below the
+    bound in ``spark.ludolake.exactQuantiles.inMemoryMaxGroupSize`` use Spark's
+    exact ``percentile``, whose buffer holds at most that many values per group.
+    Beyond it the work is distributed: values are range-partitioned and ranked
+    (no group is held in one task or in memory), then only the two neighbouring
+    order statistics of each requested position are joined back.  Returns
+    ``groups, n, q_<i>`` with one column per probability, in order.
     """
+    groups = list(groups)
+    base = long_df.select(*groups, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+    bound = int(long_df.sparkSession.conf.get(IN_MEMORY_QUANTILE_CONF, str(IN_MEMORY_QUANTILE_DEFAULT)))
+    largest = scalar_row(base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+                         .agg(F.max("n").alias("m"))).get("m") or 0
+    if largest <= bound:
+        q = F.percentile("__v", [float(p) for p in probs])
+        agg = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
+        return agg.select(*groups, "n", *[F.col("__q")[i].alias(f"q_{i}") for i in range(len(probs))])
+    return _ranked_quantiles(base, groups, probs, materialize)
+
+
+def _ranked_quantiles(base: DataFrame, groups: list[str], probs: Sequence[float], materialize) -> DataFrame:
+    """The distributed path of :func:`exact_quantiles` over ``(groups..., __v)``."""
     from ludolake.operators.dedup import dense_rank_ids
 
-    groups = list(groups)
-    base = long_df.select(*groups, F.col(value).cast("double").alias("__v"))
     ranked = dense_rank_ids(base, [*groups, "__v"], "__rank", materialize)
     sizes = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.min("__rank").alias("__first"))
     wanted = []

@@ -133,3 +133,17 @@ def test_top_values_ranks(spark):
     df = spark.createDataFrame([(c,) for c in "aabbbcd"] + [(None,)] * 5, "v string")
     got = [(r["rank"], r.v, r["count"]) for r in stats.top_values(df, "v", k=2, skip=1).collect()]
     assert got == [(2, "a", 2), (3, "c", 1)]
+
+
+def test_both_quantile_paths_agree(spark, grouped, scratch):
+    from ludolake.operators.stats import IN_MEMORY_QUANTILE_CONF
+    rows = grouped.filter(F.col("v").isNotNull())
+    in_memory = stats.exact_quantiles(rows, ["g"], "v", [0.1, 0.25, 0.5, 0.9], scratch).toPandas()
+    spark.conf.set(IN_MEMORY_QUANTILE_CONF, "0")
+    try:
+        ranked = stats.exact_quantiles(rows, ["g"], "v", [0.1, 0.25, 0.5, 0.9], scratch).toPandas()
+    finally:
+        spark.conf.unset(IN_MEMORY_QUANTILE_CONF)
+    a = in_memory.sort_values("g").reset_index(drop=True)
+    b = ranked.sort_values("g").reset_index(drop=True)[a.columns]
+    np.testing.assert_allclose(a.drop(columns="g").astype(float), b.drop(columns="g").astype(float), rtol=1e-12)
