@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from ludolake.plans import model
 from ludolake.plans.zone import Lake
@@ -31,12 +32,15 @@ def test_master_stream_survives_restarts(spark, sf0001, tmp_path):
     assert got.select("ingest_seq").distinct().count() == table.num_rows
 
 
-def test_linking_stream_equals_batch(spark, sf0001):
-    streamed = ingest.streamed_games_stream(spark, sf0001)
-    batch = model.build_streamed_games(spark, sf0001).drop("streamed_games_id")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_linking_stream_equals_batch(spark, folder):
+    from conftest import data_root
+    lake_dir = str(data_root() / folder)
+    streamed = ingest.streamed_games_stream(spark, lake_dir)
+    batch = model.build_streamed_games(spark, lake_dir).drop("streamed_games_id")
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
     assert batch.select(*streamed.columns).exceptAll(streamed).count() == 0
-    again = ingest.streamed_games_stream(spark, sf0001)
+    again = ingest.streamed_games_stream(spark, lake_dir)
     assert again.count() == batch.count()
 
 
