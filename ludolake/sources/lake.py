@@ -97,16 +97,18 @@ def consolidate_stream_snapshots(spark: SparkSession, lake_dir: str) -> DataFram
 def latest_stream_snapshot(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The rows of the most recent poll, written as the latest copy beside the master table.
 
-    The greatest poll time is a scalar subquery; its date prunes the master
-    table to one partition.
+    The poll date is a monotone function of the poll time, so the newest poll
+    lies in the greatest date partition: that date (a scalar subquery on the
+    partition column) prunes the master table to one partition, and the newest
+    poll time is then found within it.
     """
     lake = Lake.of(spark, lake_dir)
 
     def build() -> DataFrame:
         master = stream_master(spark, lake_dir)
-        newest = master.select(F.max("snapshot_ts")).scalar()
-        return (master.filter(F.col("poll_date") == F.to_date(newest))
-                .filter(F.col("snapshot_ts") == newest).drop("poll_date"))
+        last_day = master.filter(F.col("poll_date") == master.select(F.max("poll_date")).scalar())
+        newest = last_day.select(F.max("snapshot_ts")).scalar()
+        return last_day.filter(F.col("snapshot_ts") == newest).drop("poll_date")
 
     return lake.table("stream_latest", build).select(
         "ingest_seq", "id", "user_name", "game_name", "viewer_count", "snapshot_ts")
