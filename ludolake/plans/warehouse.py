@@ -119,10 +119,12 @@ def line_chart_view(fact: DataFrame, revenue: str, alias: str) -> DataFrame:
 
 
 def line_chart_boxleiter_view(fact: DataFrame) -> DataFrame:
+    """Mean review-based revenue and playtime per title, release date and developer type."""
     return line_chart_view(fact, "revenue_boxleiter", "boxleiter_revenue")
 
 
 def line_chart_owner_revenue_view(fact: DataFrame) -> DataFrame:
+    """Mean owner-based revenue and playtime per title, release date and developer type."""
     return line_chart_view(fact, "revenue_gameachievements", "game_achievements_revenue")
 
 
@@ -179,10 +181,12 @@ def top_indie_developers(fact: DataFrame, measure: str, alias: str, k: int = 5,
 
 
 def top_indie_revenue_view(fact: DataFrame) -> DataFrame:
+    """The five named indie developers with the largest summed review-based revenue."""
     return top_indie_developers(fact, "revenue_boxleiter", "revenue")
 
 
 def top_indie_rating_view(fact: DataFrame) -> DataFrame:
+    """The five named indie developers with the most summed ratings."""
     return top_indie_developers(fact, "total_ratings_steam", "ratings")
 
 
