@@ -269,12 +269,6 @@ def clean_usage_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- films and series
 
-MEDIA_COLUMNS = [
-    "id", "title", "genre_1", "genre_2", "genre_name1", "genre_name2", "genre_accumulated",
-    "release_date", "release_year", "vote_average", "vote_count", "popularity",
-]
-
-
 def _media_frame(raw: DataFrame, genres: DataFrame, date_col: str, title_col: str) -> DataFrame:
     dated = raw.filter(F.length(F.col(date_col)) > 0)
     first = keep_first(dated, ["id"], ["fetched_at", "index"])
@@ -336,7 +330,7 @@ STREAM_COLUMNS = [
 
 def stream_polls_frame(raw: DataFrame) -> DataFrame:
     """Stream polls without their three presentation columns; every row kept."""
-    return raw.select(*STREAM_COLUMNS)
+    return raw.drop(*STREAM_DROPPED).select(*STREAM_COLUMNS)
 
 
 def stream_duplicates_frame(raw: DataFrame) -> DataFrame:
