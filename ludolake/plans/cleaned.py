@@ -88,8 +88,9 @@ def clean_game_achievements(spark: SparkSession, lake_dir: str) -> DataFrame:
 
     def build() -> DataFrame:
         parsed = lake.scratch(owner_lines_parsed(lake.raw("owner_lines_raw")), "owner_lines")
-        lake.write(parsed.filter(~F.col("parsed")).select("ingest_seq", "line"),
-                   "quarantine/owner_lines")
+        quarantined = lake.write(parsed.filter(~F.col("parsed")).select("ingest_seq", "line"),
+                                 "quarantine/owner_lines")
+        lake.record("owner_lines.quarantined", quarantined.count())
         return game_achievements_frame(parsed)
 
     return lake.table("game_achievements", build)

@@ -78,5 +78,12 @@ class Lake:
         return self.write(df, f"_scratch/{label}-{uuid.uuid4().hex[:8]}")
 
     def record(self, metric: str, value) -> None:
-        """Keep a job metric (for example a count of unparsed texts)."""
+        """Keep a job metric (for example a count of unparsed texts) and publish it as a report row."""
         self.metrics[metric] = value
+        row = self.spark.createDataFrame([(metric, None if value is None else float(value))],
+                                         "metric string, value double")
+        self.write(row, f"reports/metrics/{metric}")
+
+    def metrics_table(self) -> DataFrame:
+        """Every metric published in this run, one row each."""
+        return self.spark.read.parquet(self.path("reports/metrics/*"))

@@ -171,3 +171,12 @@ def test_streams_match_on_game_name_only(frames, spark, lake_dir):
     assert len(frames["streams"]) == polls["game_name"].isin(titles).sum()
     ids = frames["streams"].sort_values("ingest_seq")["streamed_games_id"]
     assert list(ids) == list(range(1, len(ids) + 1))
+
+
+def test_metrics_are_published(spark, lake_dir, frames):
+    from ludolake.plans.zone import Lake
+    cleaned.clean_game_achievements(spark, lake_dir)
+    table = {r.metric: r.value for r in Lake.of(spark, lake_dir).metrics_table().collect()}
+    assert {"store_details.unparsed_release_texts", "games.duplicate_ids", "games.duplicate_titles",
+            "owner_lines.quarantined"} <= set(table)
+    assert table["games.duplicate_ids"] == 0 and table["owner_lines.quarantined"] > 0
