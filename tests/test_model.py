@@ -180,3 +180,17 @@ def test_metrics_are_published(spark, lake_dir, frames):
     assert {"store_details.unparsed_release_texts", "games.duplicate_ids", "games.duplicate_titles",
             "owner_lines.quarantined"} <= set(table)
     assert table["games.duplicate_ids"] == 0 and table["owner_lines.quarantined"] > 0
+
+
+def test_constraint_rules_catch_violations(spark):
+    # Made-up model rows that break one rule each.
+    games = spark.createDataFrame([(1, "A"), (1, "B"), (None, "C"), (4, "C")], "steam_app_id bigint, title string")
+    devs = spark.createDataFrame([(1, "x" * 300), (1, "Dup"), (3, "Dup")], "developer_id bigint, developer_name string")
+    links = spark.createDataFrame([(1, 1), (9, 1), (4, 8)], "steam_app_id bigint, developer_id bigint")
+    streams = spark.createDataFrame([(7,)], "steam_app_id bigint")
+    media = spark.createDataFrame([(4,), (5,)], "steam_app_id bigint")
+    counts = {name: rows.count() for name, rows in quality.constraint_violations(games, devs, links, streams, media)}
+    assert counts == {"games_id_not_null": 1, "games_id_unique": 2, "games_title_unique": 2,
+                      "developers_id_unique": 2, "developers_name_unique": 2, "developers_name_length": 1,
+                      "developed_games_game_fk": 1, "developed_games_developer_fk": 1,
+                      "streamed_games_game_fk": 1, "has_same_genre_game_fk": 1}
