@@ -60,3 +60,15 @@ def test_dense_ids_survive_coalesced_range_shuffle(spark, scratch):
         assert [x for _, x in got] == sorted(x for _, x in got)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_salted_top_k_equals_plain(spark):
+    from ludolake.operators.ranking import top_k_per_group
+    # Made-up rows: one hot group with most rows, ties in the value broken by id.
+    data = [(0 if i % 4 else i % 3 + 1, i, (i * 37) % 101) for i in range(5000)]
+    df = spark.createDataFrame(data, "g int, id int, v int").repartition(6)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    plain = top_k_per_group(df, ["g"], order, 25)
+    salted = top_k_per_group(df, ["g"], order, 25, salts=8, salt_key=["id"])
+    assert canonical(spark_rows(plain)) == canonical(spark_rows(salted))
+    assert plain.filter("g = 0").count() == 25
