@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 #: Session settings the jobs are tuned for.  AQE re-plans joins at run time:
@@ -35,16 +37,35 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+#: Folders made for local sessions that name no shared one, by application id.
+_local_dirs: dict[str, str] = {}
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """Folder for intermediate tables that the driver and every executor reach.
+
+    That is ``spark.checkpoint.dir``.  Only a session that runs in one process
+    may do without it: it gets a new temporary folder.  On a cluster such a
+    folder would differ from machine to machine, so the setting is required.
+    """
+    found = checkpoint_dir(spark)
+    if found:
+        return found.rstrip("/")
+    context = spark.sparkContext
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    if context.applicationId not in _local_dirs:
+        _local_dirs[context.applicationId] = tempfile.mkdtemp(prefix="run-")
+    return _local_dirs[context.applicationId]
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder for written zone tables.
 
     ``spark.ludolake.warehouse.dir`` wins; otherwise a ``ludolake`` folder in
-    the cluster's shared ``spark.checkpoint.dir``; otherwise one in Spark's
-    own table warehouse (``spark.sql.warehouse.dir``), which a cluster places
-    on shared storage.
+    the shared folder (see :func:`shared_dir`).
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return shared.rstrip("/") + "/ludolake"
+    return shared_dir(spark) + "/ludolake"
