@@ -32,9 +32,9 @@ def read_ranks(file: bytes) -> dict[bytes, int]:
 
 
 class SqlBpe:
-    """Encodes and decodes words with a merge table; keeps up to ``limit`` words and as many chunks."""
+    """Encodes and decodes words with a merge table; keeps about ``limit`` recent words and as many chunks."""
 
-    def __init__(self, file: bytes, limit: int = 300_000):
+    def __init__(self, file: bytes, limit: int = 200_000):
         self.ranks, self.limit = read_ranks(file), limit
         pairs = np.array([(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items() for i in range(1, len(t))
                           if t[:i] in self.ranks and t[i:] in self.ranks], np.int32)
@@ -49,6 +49,8 @@ class SqlBpe:
         #: Number of tokens, ids in decimal and decoded bytes.
         self.words: dict[str, tuple[int, str, bytes]] = {}
         self.chunks: dict[str, tuple[int, str, bytes]] = {}
+        self.older_words, self.older_chunks = {}, {}
+        self.split = regex.compile(SPLIT).findall
 
     def _table(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
@@ -70,16 +72,24 @@ class SqlBpe:
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, bytes]]:
         """Per text: number of tokens, ids in decimal joined by commas, and the bytes that the ids stand for."""
+        # Two generations: what is used again stays, so rare words cannot drive out frequent ones.
         if len(self.chunks) > self.limit:
-            self.chunks.clear()
+            self.chunks, self.older_chunks = {}, self.chunks
         if len(self.words) > self.limit:
-            self.words.clear()
+            self.words, self.older_words = {}, self.words
         cut = [split_chunks(text) for text in texts]
-        new = {chunk: regex.findall(SPLIT, chunk) for chunk in set().union(*cut) - self.chunks.keys()}
+        new = {}
+        for chunk in set().union(*cut) - self.chunks.keys():
+            if chunk in self.older_chunks:
+                self.chunks[chunk] = self.older_chunks[chunk]
+            else:
+                new[chunk] = self.split(chunk)
         unknown = []
         for word in {word for words in new.values() for word in words} - self.words.keys():
             rank = self.ranks.get(spelled := word.encode())
-            if rank is None:
+            if word in self.older_words:
+                self.words[word] = self.older_words[word]
+            elif rank is None:
                 unknown.append(word)
             else:  # a word that is a token is never taken apart
                 self.words[word] = (1, str(rank), spelled)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ludolake.llm.tables import Scratch, map_batches, number_rows
+from ludolake.llm.tables import Recent, Scratch, map_batches, number_rows
 from ludolake.llm.token_counts import SEPARATORS, byte_alphabet
 
 #: Lower-case Latin words, which the tokenizer's normalisation leaves as they are.
@@ -31,58 +31,43 @@ PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 WORD_AND_MARK = re.compile("([A-Za-zÀ-ÖØ-öø-ÿß][a-zß-öø-ÿ]*)([.,]?)")
 
 
-class ChunkIds(dict):
-    """Token ids (32-bit little-endian bytes) of the chunks between white space, encoded once per worker.
+class TextIds:
+    """Token ids of texts as 32-bit little-endian bytes; chunks between white space are encoded once and kept for a while.
 
     For tokenizers that drop white space and never join what it separates.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 600_000):
-        super().__init__()
+    def __init__(self, tokenizer_json: str, limit: int = 500_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.limit = limit
         self.alphabet = byte_alphabet()
-        self.words: dict[str, bytes] = {}
         # Special tokens, and the separators that only Python counts as white space: the library takes the text whole.
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + list(SEPARATORS)
+        self.words, self.chunks = Recent(self._word, limit), Recent(self._chunk, limit)
 
-    def encode_whole(self, text: str) -> bytes:
-        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            if PLAIN_WORD.fullmatch(word):
-                tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.alphabet))
-                ids = np.asarray([t.id for t in tokens], "<u4").tobytes()
-            else:
-                ids = self.encode_whole(word)
-            if len(self.words) >= self.limit:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
-
-    def __missing__(self, chunk: str) -> bytes:
-        if parts := WORD_AND_MARK.fullmatch(chunk):
-            word, mark = parts.groups()
-            ids = self.word(word[0].lower() + word[1:]) + (self.word(mark) if mark else b"")
-        else:
-            ids = self.encode_whole(chunk)
-        if len(chunk) <= 40:
-            if len(self) >= self.limit:
-                self.clear()
-            self[chunk] = ids
-        return ids
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if not PLAIN_WORD.fullmatch(word):
+            return self._whole(word)
+        return array("I", [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.alphabet))]).tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
+        parts = WORD_AND_MARK.fullmatch(chunk)
+        if not parts:
+            return self._whole(chunk)
+        word, mark = parts.groups()
+        return self.words[word[0].lower() + word[1:]] + (self.words[mark] if mark else b"")
 
     def encode(self, text: str) -> bytes:
         """The ids of one whole text."""
         if any(s in text for s in self.special):
-            return self.encode_whole(text)
-        return b"".join(map(self.__getitem__, text.split()))
+            return self._whole(text)
+        return b"".join(map(self.chunks.__getitem__, text.split()))
 
 
-_worker: dict[int, ChunkIds] = {}
+_worker: dict[int, TextIds] = {}
 
 
 def cut_documents(df: DataFrame, key: str, text: str, tokenizer_json: bytes, window: int, end_id: int,
@@ -100,11 +85,11 @@ def cut_documents(df: DataFrame, key: str, text: str, tokenizer_json: bytes, win
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         if of not in _worker:
             _worker.clear()
-            _worker[of] = ChunkIds(source.value)
-        chunks = _worker[of]
+            _worker[of] = TextIds(source.value)
+        texts = _worker[of]
         rows, starts, lengths, sums, totals, ids = array("q"), array("q"), array("q"), array("q"), array("q"), []
         for i, value in enumerate(batch.column(1)):
-            tokens = chunks.encode(value.as_py() or "") + end
+            tokens = texts.encode(value.as_py() or "") + end
             for at in range(0, len(tokens), width):
                 piece = tokens[at:at + width]
                 rows.append(i)

@@ -27,6 +27,28 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+class Recent(dict):
+    """A bounded cache of ``make(key)`` in two generations.
+
+    Once ``limit`` entries are new, those before them go; an entry that is used
+    again in the meantime stays.  So rare keys cannot drive out frequent ones.
+    """
+
+    def __init__(self, make: Callable, limit: int):
+        super().__init__()
+        self.make, self.limit, self.older = make, limit, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class Scratch:
     """Intermediate tables of one job, in a new folder below the shared one.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ludolake.llm.tables import map_batches
+from ludolake.llm.tables import Recent, map_batches
 
 #: How byte-level BPE splits a text into pre-tokens.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -73,43 +73,33 @@ def frequent_lengths(tokenizer_json: str, most: int = 50_000) -> dict[str, int]:
     return {word: len(e) for word, e in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True)}
 
 
-class TokenLengths(dict):
-    """Token counts of chunks; a missing chunk is encoded and kept, up to ``limit`` chunks."""
+class TokenLengths:
+    """Token counts of texts; what the table of frequent pre-tokens lacks is encoded once and kept for a while."""
 
-    def __init__(self, tokenizer_json: str, frequent: dict[str, int], limit: int = 600_000):
-        super().__init__(frequent)
+    def __init__(self, tokenizer_json: str, frequent: dict[str, int], limit: int = 500_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.frequent, self.limit = frequent, limit
+        self.frequent = frequent
         self.split = regex.compile(SPLIT).findall
         self.alphabet = byte_alphabet()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, int] = {}
-
-    def __missing__(self, chunk: str) -> int:
-        if SETTLED.fullmatch(chunk):
-            n = 0
-            for word in self.split(chunk):
-                k = self.frequent.get(word) or self.words.get(word)
-                if k is None:
-                    if len(self.words) >= self.limit:
-                        self.words.clear()
-                    k = self.words[word] = len(self.model.tokenize(word.encode().decode("latin-1").translate(self.alphabet)))
-                n += k
-        else:
-            n = len(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
-        if len(chunk) <= 40:
-            if len(self) >= self.limit + len(self.frequent):
-                self.clear()
-                self.update(self.frequent)
-            self[chunk] = n
-        return n
+        self.words, self.chunks = Recent(self._word, limit), Recent(self._chunk, limit)
+
+    def _word(self, word: str) -> int:
+        return len(self.model.tokenize(word.encode().decode("latin-1").translate(self.alphabet)))
+
+    def _chunk(self, chunk: str) -> int:
+        if (n := self.frequent.get(chunk)) is not None:
+            return n
+        if not SETTLED.fullmatch(chunk):
+            return len(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        return sum(self.frequent.get(word) or self.words[word] for word in self.split(chunk))
 
     def count(self, text: str) -> int:
         """The tokens of one whole text."""
         if any(s in text for s in self.special):
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return sum(map(self.__getitem__, split_chunks(text)))
+        return sum(map(self.chunks.__getitem__, split_chunks(text)))
 
 
 _worker: dict[int, TokenLengths] = {}
