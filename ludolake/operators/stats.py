@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,63 +49,44 @@ def unpivot_values(df: DataFrame, columns: Sequence[str], key: str = "column_nam
     return (df.select(*keep, F.inline(pairs)).filter(F.col(value).isNotNull()))
 
 
-#: Session setting: largest group (in values) whose exact quantiles are computed in memory.
-IN_MEMORY_QUANTILE_CONF = "spark.ludolake.exactQuantiles.inMemoryMaxGroupSize"
-IN_MEMORY_QUANTILE_DEFAULT = 1_000_000
-
-
 def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value: str,
                     probs: Sequence[float], materialize) -> DataFrame:
     """Exact quantiles by linear interpolation at 0-based position (n - 1) p, per group.
 
-    The largest group size is checked first (one aggregate).  Groups below the
-    bound in ``spark.ludolake.exactQuantiles.inMemoryMaxGroupSize`` use Spark's
-    exact ``percentile``, whose buffer holds at most that many values per group.
-    Beyond it the work is distributed: values are range-partitioned and ranked
-    (no group is held in one task or in memory), then only the two neighbouring
-    order statistics of each requested position are joined back.  Returns
-    ``groups, n, q_<i>`` with one column per probability, in order.
+    Equal values of a group become one counted row first, which combines
+    map-side, so a value that most rows share costs no more than a rare one.
+    The counted rows are range-partitioned; running counts inside each partition
+    plus the rows of the partitions before it give every row the positions it
+    covers, and each quantile picks the two rows that cover its neighbours.  No
+    group has to fit one task.  Returns ``groups, n, q_<i>`` with one column per
+    probability, in order.
     """
     groups = list(groups)
-    base = long_df.select(*groups, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    bound = int(long_df.sparkSession.conf.get(IN_MEMORY_QUANTILE_CONF, str(IN_MEMORY_QUANTILE_DEFAULT)))
-    largest = scalar_row(base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-                         .agg(F.max("n").alias("m"))).get("m") or 0
-    if largest <= bound:
-        q = F.percentile("__v", [float(p) for p in probs])
-        agg = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
-        return agg.select(*groups, "n", *[F.col("__q")[i].alias(f"q_{i}") for i in range(len(probs))])
-    return _ranked_quantiles(base, groups, probs, materialize)
-
-
-def _ranked_quantiles(base: DataFrame, groups: list[str], probs: Sequence[float], materialize) -> DataFrame:
-    """The distributed path of :func:`exact_quantiles` over ``(groups..., __v)``."""
-    from ludolake.operators.dedup import dense_rank_ids
-
-    ranked = dense_rank_ids(base, [*groups, "__v"], "__rank", materialize)
-    sizes = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.min("__rank").alias("__first"))
-    wanted = []
+    counted = (long_df.select(*groups, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+               .groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__rows")))
+    order = [*groups, "__v"]
+    stored = materialize(counted.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()), "counted_values")
+    sizes = stored.groupBy("__part").agg(F.sum("__rows").alias("__size"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition, so the broadcast is bounded.
+    offsets = F.broadcast(sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset")))
+    running = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = stored.withColumn("__end", F.sum("__rows").over(running)).join(offsets, "__part").select(
+        *order, "__rows", (F.col("__offset") + F.col("__end")).alias("__end"))
+    totals = placed.groupBy(*groups).agg(F.sum("__rows").alias("n"), F.max("__end").alias("__last"))
+    same = [F.col(f"p.{g}").eqNullSafe(F.col(f"t.{g}")) for g in groups]
+    joined = placed.alias("p").join(totals.alias("t"), reduce(and_, same) if same else F.lit(True))
+    end = F.col("__end") - (F.col("__last") - F.col("n"))
+    picks = []
     for i, p in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        wanted.append(F.struct(F.lit(i).alias("__q"), F.floor(pos).cast("bigint").alias("__lo"),
-                               F.ceil(pos).cast("bigint").alias("__hi"),
-                               (pos - F.floor(pos)).alias("__frac")))
-    targets = sizes.select(*groups, "n", "__first", F.inline(F.array(*wanted)))
-    points = targets.select(*groups, "__q", "__frac", "n",
-                            F.explode(F.array(F.col("__lo"), F.col("__hi"))).alias("__pos"),
-                            "__first", "__lo", "__hi").distinct()
-    points = points.withColumn("__rank", F.col("__first") + F.col("__pos"))
-    # ``points`` has at most two rows per group and probability.
-    vals = ranked.join(points, [*groups, "__rank"]).select(
-        *groups, "__q", "__frac", "n", (F.col("__pos") == F.col("__lo")).alias("__is_lo"),
-        (F.col("__pos") == F.col("__hi")).alias("__is_hi"), "__v")
-    per_q = vals.groupBy(*groups, "n", "__q", "__frac").agg(
-        F.max(F.when(F.col("__is_lo"), F.col("__v"))).alias("__lo_v"),
-        F.max(F.when(F.col("__is_hi"), F.col("__v"))).alias("__hi_v"))
-    per_q = per_q.withColumn("__qv", F.col("__lo_v") + (F.col("__hi_v") - F.col("__lo_v")) * F.col("__frac"))
-    out = per_q.groupBy(*groups, "n").agg(
-        *[F.max(F.when(F.col("__q") == i, F.col("__qv"))).alias(f"q_{i}") for i in range(len(probs))])
-    return out
+        position = (F.col("n") - 1) * F.lit(float(p))
+        for side, at in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            picks.append(F.max(F.when((at < end) & (at >= end - F.col("__rows")), F.col("__v"))).alias(f"__{side}{i}"))
+    found = joined.groupBy(*[F.col(f"p.{g}").alias(g) for g in groups], "n").agg(*picks)
+    between = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    return found.select(*groups, "n", *[
+        (F.col(f"__lo{i}") + (F.col(f"__hi{i}") - F.col(f"__lo{i}")) * (x - F.floor(x))).alias(f"q_{i}")
+        for i, x in enumerate(between)])
 
 
 def describe_numeric(df: DataFrame, materialize, columns: Sequence[str] | None = None) -> DataFrame:

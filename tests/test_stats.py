@@ -135,15 +135,17 @@ def test_top_values_ranks(spark):
     assert got == [(2, "a", 2), (3, "c", 1)]
 
 
-def test_both_quantile_paths_agree(spark, grouped, scratch):
-    from ludolake.operators.stats import IN_MEMORY_QUANTILE_CONF
-    rows = grouped.filter(F.col("v").isNotNull())
-    in_memory = stats.exact_quantiles(rows, ["g"], "v", [0.1, 0.25, 0.5, 0.9], scratch).toPandas()
-    spark.conf.set(IN_MEMORY_QUANTILE_CONF, "0")
-    try:
-        ranked = stats.exact_quantiles(rows, ["g"], "v", [0.1, 0.25, 0.5, 0.9], scratch).toPandas()
-    finally:
-        spark.conf.unset(IN_MEMORY_QUANTILE_CONF)
-    a = in_memory.sort_values("g").reset_index(drop=True)
-    b = ranked.sort_values("g").reset_index(drop=True)[a.columns]
-    np.testing.assert_allclose(a.drop(columns="g").astype(float), b.drop(columns="g").astype(float), rtol=1e-12)
+def test_quantiles_when_most_values_are_equal(spark, scratch):
+    kept = []
+
+    def keep(df, label):
+        kept.append(scratch(df, label))
+        return kept[-1]
+
+    rows = spark.range(20_000).select(F.lit("a").alias("g"), F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(0).cast("double").alias("v"))
+    got = stats.exact_quantiles(rows, ["g"], "v", [0.5, 0.99, 0.995], keep).first()
+    values = np.array([i if i % 100 == 0 else 0 for i in range(20_000)], float)
+    assert got.n == 20_000
+    np.testing.assert_allclose([got.q_0, got.q_1, got.q_2], np.quantile(values, [0.5, 0.99, 0.995]))
+    # The frequent value is one row, whatever its count, so no partition is oversized.
+    assert kept[0].count() == 200
