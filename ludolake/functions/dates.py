@@ -9,25 +9,32 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.common import col_of
 
-#: Month words by their first three letters, lower case: English and German
-#: (jan feb mar/mär apr may/mai jun jul aug sep oct/okt nov dec/dez) and
-#: Russian (янв фев мар апр мая/май июн июл авг сен окт ноя дек).
-MONTH_PREFIXES = {
-    "jan": 1, "feb": 2, "mar": 3, "mär": 3, "apr": 4, "may": 5, "mai": 5, "jun": 6,
-    "jul": 7, "aug": 8, "sep": 9, "oct": 10, "okt": 10, "nov": 11, "dec": 12, "dez": 12,
-    "янв": 1, "фев": 2, "мар": 3, "апр": 4, "мая": 5, "май": 5, "июн": 6, "июл": 7,
-    "авг": 8, "сен": 9, "окт": 10, "ноя": 11, "дек": 12,
+#: Month names and their usual abbreviations, lower case: English, German, Russian (nominative and genitive).
+MONTH_WORDS = {
+    1: "january jan januar jän янв январь января",
+    2: "february feb februar фев февр февраль февраля",
+    3: "march mar märz mär мар март марта",
+    4: "april apr апр апрель апреля",
+    5: "may mai май мая",
+    6: "june jun juni июн июнь июня",
+    7: "july jul juli июл июль июля",
+    8: "august aug авг август августа",
+    9: "september sep sept сен сент сентябрь сентября",
+    10: "october oct oktober okt окт октябрь октября",
+    11: "november nov ноя нояб ноябрь ноября",
+    12: "december dec dezember dez дек декабрь декабря",
 }
+MONTHS = {word: month for month, words in MONTH_WORDS.items() for word in words.split()}
 
 
 def _month_map() -> Column:
-    return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in MONTH_PREFIXES.items()))
+    return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in MONTHS.items()))
 
 
 def release_month(c, faithful: bool = False) -> Column:
     """First day of the month named in a release text, else null.
 
-    The month is the first word whose first three letters name a month, or the
+    The month is the first word that is a month's name or abbreviation, or the
     N of a Chinese ``N月``; the year is a four-digit number in the text.
     ``Coming soon``, ``Q3 2026`` and empty texts give null.
 
@@ -40,12 +47,11 @@ def release_month(c, faithful: bool = False) -> Column:
         year = F.regexp_extract(F.substring(text, -4, 4), r"^(\d{4})$", 1)
     cjk_month = F.regexp_extract(text, r"(?<!\d)(\d{1,2})月", 1)
     words = F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}{3,})"), 1)
-    prefixes = F.transform(words, lambda w: F.substring(w, 1, 3))
-    known = F.filter(prefixes, lambda p: F.array_contains(F.map_keys(_month_map()), p))
+    known = F.filter(words, lambda w: F.array_contains(F.map_keys(_month_map()), w))
     first_word = F.try_element_at(known, F.lit(1))
     word_month = F.try_element_at(_month_map(), first_word)
     if faithful:
-        word_month = F.when(first_word == F.lit("апр"), F.lit(3)).otherwise(word_month)
+        word_month = F.when(first_word.startswith("апр"), F.lit(3)).otherwise(word_month)
     month = F.coalesce(F.when(F.length(cjk_month) > 0, cjk_month.cast("int")), word_month)
     valid = (F.length(year) == 4) & month.between(1, 12)
     return F.when(valid, F.make_date(year.cast("int"), month, F.lit(1)))

@@ -35,7 +35,7 @@ def _legal_form_pattern() -> str:
     # start, end, white space or a comma; an optional dot may follow.
     forms = sorted(LEGAL_FORMS, key=len, reverse=True)
     alternatives = "|".join(_quote(f) for f in forms)
-    return r"(?iu)\s*,?\s*(?<![^\s,])(?:" + alternatives + r")\.?(?![^\s,])"
+    return r"(?iuU)\s*,?\s*(?<![^\s,])(?:" + alternatives + r")\.?(?![^\s,])"
 
 
 LEGAL_FORM_PATTERN = _legal_form_pattern()

@@ -212,3 +212,9 @@ def test_small_helpers(spark):
     assert one_col(spark, [1999, None], numeric.cents_to_units, "bigint") == [19.99, None]
     d = spark.createDataFrame([(datetime.date(2019, 4, 1),), (None,)], "d date")
     assert [tuple(r) for r in d.select(*dates.date_parts("d")).collect()] == [(2019, 4), (None, None)]
+
+
+def test_words_that_begin_like_a_month_are_no_month(spark):
+    texts = ["Maybe 2026", "Marketing build 2024", "Decided in 2023", "May 2026", "21 августа 2012", "3. Dezember 2019", "Sept. 2020"]
+    got = one_col(spark, texts, dates.release_month)
+    assert [str(d) if d else None for d in got] == [None, None, None, "2026-05-01", "2012-08-01", "2019-12-01", "2020-09-01"]
