@@ -18,7 +18,7 @@ from ludolake.functions.text import (
     strip_requirements, strip_tags, unicode_trim,
 )
 from ludolake.operators.cleaning import nan_to_null, normalize_nulls
-from ludolake.operators.dedup import distinct_rows, duplicate_groups, keep_first, keep_first_in_sequence
+from ludolake.operators.dedup import duplicate_groups, keep_first, keep_first_in_sequence
 from ludolake.plans.zone import Lake
 
 #: Whole-cell spellings of two countries and the name kept for them.
@@ -74,10 +74,9 @@ def owner_lines_parsed(raw: DataFrame) -> DataFrame:
 
 
 def game_achievements_frame(parsed: DataFrame) -> DataFrame:
-    """Parsed owner lines: exact duplicates out, then one row per app id, then per title."""
+    """Parsed owner lines: one row per app id, then per title."""
     rows = parsed.filter("parsed").select(
         "title", "owners_estimation_gameachievements", "steam_app_id", "ingest_seq")
-    rows = distinct_rows(rows)
     rows = keep_first_in_sequence(rows, [["steam_app_id"], ["title"]])
     return rows.select("title", "owners_estimation_gameachievements", "steam_app_id")
 
@@ -116,7 +115,6 @@ def store_listing_frame(raw: DataFrame) -> DataFrame:
         "ingest_seq",
     )
     cleaned = cleaned.select("*", *genre_flags("genre1", "genre2"))
-    cleaned = distinct_rows(cleaned)
     cleaned = keep_first_in_sequence(cleaned, [["title"], ["steam_app_id"]])
     return cleaned.drop("ingest_seq")
 
@@ -189,7 +187,7 @@ def clean_store_details(spark: SparkSession, lake_dir: str) -> DataFrame:
     full = lake.table("store_details", lambda: store_details_frame(lake.raw("store_details_raw")))
     if first:
         lake.record("store_details.unparsed_release_texts",
-                    full.filter(F.col("release_date").isNull()).count())
+                    full.filter(F.col("release_date").isNull() & (F.length("release_text") > 0)).count())
     return full.select(*STORE_DETAIL_COLUMNS)
 
 
@@ -232,7 +230,6 @@ def usage_stats_frame(raw: DataFrame, faithful: bool = False) -> DataFrame:
     genre1 (so the action-and-adventure flag is never set).
     """
     record = raw.drop(*[c for c in raw.columns if c.startswith("tags_")])
-    record = distinct_rows(record)
     record = keep_first(record, ["appid"])
     cleaned = record.select(
         F.col("appid").alias("steam_app_id"),
@@ -281,8 +278,7 @@ def _media_frame(raw: DataFrame, genres: DataFrame, date_col: str, title_col: st
         month_start(date_col).alias("release_date"),
         nan_to_null("vote_average").alias("vote_average"), "vote_count", "popularity",
     )
-    # The genre dictionary has a fixed, small size, so broadcasting it is bounded.
-    names = F.broadcast(genres.select(F.col("id").alias("gid"), F.col("name")))
+    names = genres.select(F.col("id").alias("gid"), F.col("name"))
     g1 = names.select(F.col("gid").alias("g1"), F.col("name").alias("genre_name1"))
     g2 = names.select(F.col("gid").alias("g2"), F.col("name").alias("genre_name2"))
     named = (typed.join(g1, typed["genre_1"] == g1["g1"], "left")

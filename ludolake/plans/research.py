@@ -144,7 +144,9 @@ def ttest_frame(media: DataFrame) -> DataFrame:
         F.var_samp(F.when(F.col("flag"), F.col("log_revenue"))).alias("vb")))
     na, nb = int(m.get("na") or 0), int(m.get("nb") or 0)
     t = dof = p = None
-    if na >= 2 and nb >= 2:
+    if na < 2 or nb < 2:
+        na = nb = None
+    else:
         dof = float(na + nb - 2)
         sp2 = ((na - 1) * m["va"] + (nb - 1) * m["vb"]) / dof
         denom = math.sqrt(sp2 * (1.0 / na + 1.0 / nb))
@@ -209,7 +211,8 @@ def shapiro_wilk_frame(values: DataFrame, column: str, materialize) -> DataFrame
     """
     spark = values.sparkSession
     x = values.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    ranked = dense_rank_ids(x, ["x"], "i", materialize)
+    # Equal values are told apart by row, so that they need not share a partition.
+    ranked = dense_rank_ids(x.withColumn("row", F.monotonically_increasing_id()), ["x", "row"], "i", materialize)
     n = int(scalar_row(ranked.agg(F.count(F.lit(1)).alias("n")))["n"])
     schema = "n bigint, w double, p double"
     if n < 3:
@@ -267,7 +270,7 @@ def log_revenue_shapiro_wilk(spark: SparkSession, lake_dir: str, upper: float |
 def qq_points_frame(values: DataFrame, column: str, materialize) -> DataFrame:
     """Sorted values against standard normal quantiles at i / (n + 1)."""
     x = values.select(F.col(column).cast("double").alias("sample")).filter(F.col("sample").isNotNull())
-    ranked = dense_rank_ids(x, ["sample"], "i", materialize)
+    ranked = dense_rank_ids(x.withColumn("row", F.monotonically_increasing_id()), ["sample", "row"], "i", materialize)
     n = int(scalar_row(ranked.agg(F.count(F.lit(1)).alias("n")))["n"])
     return ranked.select("i", "sample", norm_ppf_col(F.col("i") / F.lit(float(n + 1))).alias("theoretical"))
 

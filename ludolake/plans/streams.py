@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ def top_streams_frame(polls: DataFrame, games: int = GAMES_PER_POLL, first: int
     with ``materialize``, the four needed columns are written so both branches
     read them instead of deduplicating the polls twice.  Games are ranked per
     poll by summed viewers (reduced map-side); streams are ranked within each
-    kept game by a top-k whose partial limit runs before the shuffle, so a hot
-    game's streams never reach one task whole.
+    game before the two are joined, by a top-k whose partial limit runs before
+    the shuffle, so a hot game's streams never reach one task whole.
     """
     rows = distinct_rows(polls.select("snapshot_ts", "game_id", "id", "viewer_count", "user_id", "user_login",
                                       "user_name", "game_name", "type", "title", "started_at", "language",
@@ -35,9 +37,9 @@ def top_streams_frame(polls: DataFrame, games: int = GAMES_PER_POLL, first: int
     per_game = rows.groupBy("snapshot_ts", "game_id").agg(F.sum("viewer_count").alias("viewers"))
     ranked_games = top_k_per_group(per_game, ["snapshot_ts"], [F.col("viewers").desc(), F.col("game_id").asc()],
                                    games, "game_rank")
-    kept = rows.join(ranked_games.select("snapshot_ts", "game_id", "game_rank"), ["snapshot_ts", "game_id"])
-    streams = top_k_per_group(kept, ["snapshot_ts", "game_id"], [F.col("viewer_count").desc(), F.col("id").asc()],
-                              first, "stream_rank")
+    watched = top_k_per_group(rows, ["snapshot_ts", "game_id"], [F.col("viewer_count").desc(), F.col("id").asc()],
+                              max(first, others), "stream_rank")
+    streams = watched.join(ranked_games.select("snapshot_ts", "game_id", "game_rank"), ["snapshot_ts", "game_id"])
     limit = F.when(F.col("game_rank") == 1, F.lit(first)).otherwise(F.lit(others))
     return streams.filter(F.col("stream_rank") <= limit).select(
         "snapshot_ts", "game_rank", "game_id", "stream_rank", "id", "viewer_count")
@@ -47,3 +49,33 @@ def top_streams_per_game(spark: SparkSession, lake_dir: str) -> DataFrame:
     """For each poll, 100 streams of the top game and 25 of each of the next 18."""
     lake = Lake.of(spark, lake_dir)
     return top_streams_frame(lake.raw("stream_polls"), materialize=lake.scratch)
+
+
+def viewer_trend_frame(master: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Viewers, polls and streamers per game and day, for the days from ``first`` to ``last``.
+
+    ``master`` is partitioned by ``poll_date``, so only the requested days are
+    read.  A stream counts once per poll and game, with its most viewers.
+    """
+    if first:
+        master = master.filter(F.col("poll_date") >= F.lit(first))
+    if last:
+        master = master.filter(F.col("poll_date") <= F.lit(last))
+    polls = master.filter(F.col("game_id") != 0)
+    seen = polls.groupBy("game_id", "poll_date", "snapshot_ts", "id").agg(
+        F.max("viewer_count").cast("bigint").alias("viewers"), F.min("game_name").alias("game_name"))
+    per_poll = seen.groupBy("game_id", "poll_date", "snapshot_ts").agg(
+        F.sum("viewers").alias("viewers"), F.min("game_name").alias("game_name"))
+    days = per_poll.groupBy("game_id", "poll_date").agg(
+        F.min("game_name").alias("game_name"), F.sum("viewers").alias("viewers"), F.count(F.lit(1)).alias("polls"))
+    people = (polls.select("game_id", "poll_date", "user_id").distinct()
+              .groupBy("game_id", "poll_date").agg(F.count(F.lit(1)).alias("streamers")))
+    return days.join(people, ["game_id", "poll_date"]).select(
+        "game_id", "poll_date", "game_name", "viewers", "polls", "streamers")
+
+
+def stream_viewer_trend(spark: SparkSession, lake_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Viewers, polls and streamers per game and day from the master poll table; all days by default."""
+    from ludolake.sources.lake import stream_master
+
+    return viewer_trend_frame(stream_master(spark, lake_dir), first, last)

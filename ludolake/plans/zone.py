@@ -1,4 +1,4 @@
-"""Zone tables of one lake, materialised at most once per Spark session.
+"""Zone tables of one lake, materialised once per Spark session and state of its landed files.
 
 Each job writes its result as Parquet under a run folder inside the shared
 warehouse folder (see :func:`ludolake.session.warehouse_dir`) and continues
@@ -9,6 +9,7 @@ session reuses the published table instead of rebuilding it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -18,10 +19,18 @@ from ludolake.session import warehouse_dir
 from ludolake.sources.tables import read_raw
 
 
+def _landed_files(spark: SparkSession, lake_dir: str) -> int:
+    """A number that changes when files of the lake folder land, change or go."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(lake_dir)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = system.listStatus(folder) if system.exists(folder) else []
+    return hash(tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found)))
+
+
 class Lake:
     """The raw tables of one lake folder and the zone tables built from them."""
 
-    _open: dict[tuple[str, str, str], "Lake"] = {}
+    _open: dict[tuple[str, str, str, int], "Lake"] = {}
 
     def __init__(self, spark: SparkSession, lake_dir: str):
         self.spark = spark
@@ -34,8 +43,12 @@ class Lake:
 
     @classmethod
     def of(cls, spark: SparkSession, lake_dir: str) -> "Lake":
-        """The session's lake for ``lake_dir`` (one per application and folder)."""
-        key = (spark.sparkContext.applicationId, warehouse_dir(spark), lake_dir.rstrip("/"))
+        """The session's lake for ``lake_dir``.
+
+        Once files land or change, a new one builds its tables anew; what earlier
+        results read stays where it is.
+        """
+        key = (spark.sparkContext.applicationId, warehouse_dir(spark), lake_dir.rstrip("/"), _landed_files(spark, lake_dir))
         lake = cls._open.get(key)
         if lake is None:
             lake = cls._open[key] = cls(spark, lake_dir)
@@ -53,12 +66,17 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
 
+    def lasting_path(self, name: str) -> str:
+        """A folder of this lake that later sessions find again, for jobs that resume where they stopped."""
+        return f"{warehouse_dir(self.spark)}/lake-{hashlib.sha256(self.lake_dir.encode()).hexdigest()[:12]}/{name}"
+
     def has(self, name: str) -> bool:
         return name in self._paths
 
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as the zone table ``name`` (a full refresh) and read it back."""
-        path = self.path(name)
+        # A table written again gets a new folder: earlier results still read the old one.
+        path = self.path(name) + (f"-{uuid.uuid4().hex[:8]}" if name in self._paths else "")
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -86,4 +104,4 @@ class Lake:
 
     def metrics_table(self) -> DataFrame:
         """Every metric published in this run, one row each."""
-        return self.spark.read.parquet(self.path("reports/metrics/*"))
+        return self.spark.read.parquet(*[p for name, p in self._paths.items() if name.startswith("reports/metrics/")])

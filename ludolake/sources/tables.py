@@ -9,7 +9,8 @@ from ludolake.schemas import RAW_SCHEMAS
 
 def table_path(lake_dir: str, name: str) -> str:
     """Location of one landed table inside a lake folder."""
-    return f"{lake_dir.rstrip('/')}/{name}.parquet"
+    # Polls land in further files beside the first one.
+    return f"{lake_dir.rstrip('/')}/{name}{'*' if name == 'stream_polls' else ''}.parquet"
 
 
 def read_raw(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:

@@ -67,7 +67,7 @@ def streamed_games_stream_query(spark: SparkSession, source: str, games: DataFra
 def ingest_stream_polls_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Run the master-table stream over the landed polls until caught up; return the master table."""
     lake = Lake.of(spark, lake_dir)
-    sink, checkpoint = lake.path("streams/poll_master"), lake.path("streams/poll_master_checkpoint")
+    sink, checkpoint = lake.lasting_path("poll_master"), lake.lasting_path("poll_master_checkpoint")
     query = ingest_snapshots_stream(spark, landed_poll_files(lake_dir), sink, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(sink).select(*MASTER_COLUMNS)
@@ -77,7 +77,7 @@ def streamed_games_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Run the linking stream until caught up; return the appended link table."""
     lake = Lake.of(spark, lake_dir)
     games = model.build_games(spark, lake_dir)
-    sink, checkpoint = lake.path("streams/streamed_games"), lake.path("streams/streamed_games_checkpoint")
+    sink, checkpoint = lake.lasting_path("streamed_games"), lake.lasting_path("streamed_games_checkpoint")
     query = streamed_games_stream_query(spark, landed_poll_files(lake_dir), games, sink, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(sink)

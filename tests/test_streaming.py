@@ -52,3 +52,25 @@ def test_master_stream_reads_landed_csv(spark, sf0001, tmp_path):
     q = ingest.ingest_snapshots_stream(spark, landing, lake.path("m"), lake.path("m_ck"), fmt="csv")
     q.awaitTermination()
     assert spark.read.parquet(lake.path("m")).count() == 300
+
+
+def test_new_polls_reach_batch_jobs_and_streams_resume(spark, sf0001, tmp_path):
+    """A second landed file appears in both kinds of result, once, and the earlier result stays readable."""
+    from ludolake.plans.streams import stream_viewer_trend
+
+    polls = spark.read.parquet(f"{sf0001}/stream_polls.parquet").limit(400).toPandas()
+    polls[:300].to_parquet(tmp_path / "stream_polls.parquet", coerce_timestamps="us")
+    first = stream_viewer_trend(spark, str(tmp_path))
+    before = sorted(map(tuple, first.collect()))
+    assert ingest.ingest_stream_polls_stream(spark, str(tmp_path)).count() == 300
+    polls[300:].to_parquet(tmp_path / "stream_polls_2.parquet", coerce_timestamps="us")
+    assert ingest.ingest_stream_polls_stream(spark, str(tmp_path)).count() == 400
+    own = polls[polls.game_id != 0]
+    viewers = own.groupby(["game_id", "snapshot_ts", "id"]).viewer_count.max().sum()
+    after = stream_viewer_trend(spark, str(tmp_path))
+    assert after.agg({"viewers": "sum"}).first()[0] == viewers
+    assert sorted(map(tuple, first.collect())) == before
+    day = after.first().poll_date
+    one = stream_viewer_trend(spark, str(tmp_path), day, day)
+    assert sorted(map(tuple, one.collect())) == sorted(tuple(r) for r in after.collect() if r.poll_date == day)
+    assert "PartitionFilters: [isnotnull(poll_date" in one._jdf.queryExecution().executedPlan().toString()
