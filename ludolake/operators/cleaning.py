@@ -107,13 +107,13 @@ def trim_outliers(df: DataFrame, column: str, upper: float | None = None, kth_la
 def patch_by_pattern(df: DataFrame, column: str, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """Ordered, case-sensitive ``SET column = value WHERE column LIKE pattern``.
 
-    Later rules see the results of earlier ones; the rules fold into one
-    ``aggregate`` over a literal rule array, so the plan stays one projection
-    however many rules there are.
+    Only ``%`` and ``_`` are special.  Later rules see the results of earlier
+    ones; the rules fold into one ``aggregate`` over a literal rule array, so
+    the plan stays one projection however many rules there are.
     """
     if not rules:
         return df
-    rule_array = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(v).alias("v")) for p, v in rules])
+    rule_array = F.array(*[F.struct(F.lit(p.replace("\\", "\\\\")).alias("p"), F.lit(v).cast("string").alias("v")) for p, v in rules])
     folded = F.aggregate(rule_array, F.col(column),
                          lambda acc, r: F.when(F.like(acc, r["p"]), r["v"]).otherwise(acc))
     return df.withColumn(column, folded)

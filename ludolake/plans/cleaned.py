@@ -7,6 +7,10 @@ result as a zone table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from ludolake.functions.text import (
     id_after, join_labels, parse_description_list, parse_list_literal, slots, strip_languages,
     strip_requirements, strip_tags, unicode_trim,
 )
-from ludolake.operators.cleaning import nan_to_null, normalize_nulls
+from ludolake.operators.cleaning import nan_to_null, normalize_nulls, null_for_keys, patch_by_pattern
 from ludolake.operators.dedup import duplicate_groups, keep_first, keep_first_in_sequence
 from ludolake.plans.zone import Lake
 
@@ -191,6 +195,38 @@ def clean_store_details(spark: SparkSession, lake_dir: str) -> DataFrame:
     return full.select(*STORE_DETAIL_COLUMNS)
 
 
+#: Corrections of store details as (column, pattern, value), applied in this order.
+NAME_CORRECTIONS = [(column, "Greenheart Games%", "Greenheart Games")
+                    for column in ("developer1", "developer2", "developer3", "publisher1")]
+
+#: Apps whose release date in the store is known to be wrong.
+WRONG_RELEASE_DATES = [44350, 33900, 202170, 8980, 224540, 102500, 577800, 237110, 49540, 40960, 63380, 250820, 214560,
+                       223850, 226700, 219740, 242050]
+
+
+def corrected_details_frame(details: DataFrame, rules: Sequence[tuple[str, str, str]], dateless: Sequence[int]) -> DataFrame:
+    """Store details with text columns patched by ``rules`` and no release date for the ids in ``dateless``.
+
+    A rule (column, pattern, value) gives the value to whole texts that match
+    the SQL pattern.  ``corrected`` counts the listed columns that changed.
+    """
+    listed = ["title", "developer1", "developer2", "developer3", "publisher1", "release_date"]
+    out = details.select("*", *[F.col(c).alias(f"__{c}") for c in listed])
+    for column in dict.fromkeys(rule[0] for rule in rules):
+        out = patch_by_pattern(out, column, [(pattern, value) for name, pattern, value in rules if name == column])
+    out = null_for_keys(out, "release_date", "steam_app_id", dateless)
+    changed = [(~F.col(c).eqNullSafe(F.col(f"__{c}"))).cast("int") for c in listed]
+    return out.select(*details.columns, reduce(add, changed).alias("corrected"))
+
+
+def correct_store_details(spark: SparkSession, lake_dir: str, rules: Sequence[tuple[str, str, str]] = NAME_CORRECTIONS,
+                          dateless: Sequence[int] = WRONG_RELEASE_DATES) -> DataFrame:
+    """Apply configured corrections of names and release dates to the cleaned store details and write the result."""
+    corrected = corrected_details_frame(clean_store_details(spark, lake_dir), rules, dateless)
+    return Lake.of(spark, lake_dir).write(corrected, "store_details_corrected").select(
+        "steam_app_id", "title", "developer1", "developer2", "developer3", "publisher1", "release_date", "corrected")
+
+
 def strip_description_markup(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Store descriptions, requirements and language lists without markup, per landed row."""
     raw = Lake.of(spark, lake_dir).raw("store_details_raw")

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.operators.dedup import distinct_rows
+from ludolake.operators.dedup import dense_rank_ids, distinct_rows
 from ludolake.operators.ranking import top_k_per_group
+from ludolake.plans import model
 from ludolake.plans.zone import Lake
 
 #: Streams kept for the most watched game of a poll, and for each of the next ranks.
@@ -79,3 +80,67 @@ def stream_viewer_trend(spark: SparkSession, lake_dir: str, first: date | None =
     from ludolake.sources.lake import stream_master
 
     return viewer_trend_frame(stream_master(spark, lake_dir), first, last)
+
+
+def stream_sessions_frame(polls: DataFrame) -> DataFrame:
+    """Per stream and game: when it was seen, how many watched, and hours watched at one poll per ten minutes.
+
+    A stream counts once per poll and game, with its most viewers, so rows that
+    landed twice add nothing.
+    """
+    seen = polls.groupBy("id", "game_id", "snapshot_ts").agg(
+        F.max("viewer_count").alias("viewers"), F.min("user_id").alias("user_id"))
+    return seen.groupBy("id", "game_id").agg(
+        F.min(F.struct("snapshot_ts", "user_id"))["user_id"].alias("user_id"),
+        F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"),
+        F.count("snapshot_ts").alias("polls"), F.max("viewers").alias("peak_viewers"),
+        F.avg("viewers").alias("mean_viewers"), (F.sum("viewers") / 6).alias("hours_watched"))
+
+
+def stream_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How long each stream showed a game, and how large its audience was."""
+    return stream_sessions_frame(Lake.of(spark, lake_dir).raw("stream_polls"))
+
+
+def streamers_to_approach_frame(polls: DataFrame, games: DataFrame, materialize, k: int = 10) -> DataFrame:
+    """Per game, the ``k`` streamers with the largest audience in its first genre who have not streamed it.
+
+    Pairing every game with every streamer of its genre would explode.  Instead
+    each genre's streamers are ranked once.  Within that ranking, a game's own
+    streamers are gaps: its n-th candidate stands at place n plus the number of
+    gaps before it, which is then looked up with an equi-join.
+    """
+    games = games.filter(F.col("genre1").isNotNull()).select("steam_app_id", "title", "genre1")
+    streamed = polls.select("id", "user_id", "user_name", "game_name", "viewer_count", "snapshot_ts").join(
+        games, F.col("game_name") == F.col("title"))
+    seen = streamed.groupBy("steam_app_id", "genre1", "user_id", "id", "snapshot_ts").agg(
+        F.max("viewer_count").alias("viewers"), F.min("user_name").alias("user_name"))
+    per_game = materialize(seen.groupBy("steam_app_id", "genre1", "user_id").agg(
+        F.sum("viewers").alias("reach"), F.min("user_name").alias("user_name")), "streamers_of_games")
+
+    reach = per_game.groupBy("genre1", "user_id").agg(F.sum("reach").alias("reach"), F.min("user_name").alias("user_name"))
+    ranked = _places(reach.withColumn("least", -F.col("reach")), "genre1", ["least", "user_id"], "place", materialize)
+    ranked = materialize(ranked.select("genre1", "place", "user_id", "user_name", "reach"), "genre_ranking")
+
+    own = per_game.select("steam_app_id", "genre1", "user_id").join(ranked.select("genre1", "user_id", "place"), ["genre1", "user_id"])
+    own = _places(own.select("steam_app_id", "place"), "steam_app_id", ["place"], "gap", materialize)
+    candidates_before = F.col("place") - F.col("gap")
+    gaps = own.filter(candidates_before < k).groupBy("steam_app_id").agg(
+        *[F.count_if(candidates_before < n).alias(f"gaps{n}") for n in range(1, k + 1)])
+    wanted = games.join(gaps, "steam_app_id", "left").select("steam_app_id", "genre1", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("rank"), (F.coalesce(f"gaps{n}", F.lit(0)) + n).alias("place")) for n in range(1, k + 1)])).alias("w"))
+    return wanted.select("steam_app_id", "genre1", "w.rank", "w.place").join(ranked, ["genre1", "place"]).select(
+        "steam_app_id", "rank", "user_id", "user_name", "reach")
+
+
+def _places(df: DataFrame, group: str, order: list[str], name: str, materialize) -> DataFrame:
+    """Place of each row within its group, from 1; the rows of a large group stay spread over tasks."""
+    ranked = dense_rank_ids(df, [group, *order], name, materialize)
+    first = ranked.groupBy(group).agg(F.min(name).alias("__first"))
+    return ranked.join(first, group).withColumn(name, F.col(name) - F.col("__first") + 1).drop("__first")
+
+
+def streamers_to_approach(spark: SparkSession, lake_dir: str, k: int = 10) -> DataFrame:
+    """For each game, the streamers with the largest audience in its genre who have not streamed it yet."""
+    lake = Lake.of(spark, lake_dir)
+    return streamers_to_approach_frame(lake.raw("stream_polls"), model.build_games(spark, lake_dir), lake.scratch, k)

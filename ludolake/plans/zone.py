@@ -66,6 +66,10 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A folder of this run that nothing has been written to."""
+        return f"{self.path(name)}-{uuid.uuid4().hex[:8]}"
+
     def lasting_path(self, name: str) -> str:
         """A folder of this lake that later sessions find again, for jobs that resume where they stopped."""
         return f"{warehouse_dir(self.spark)}/lake-{hashlib.sha256(self.lake_dir.encode()).hexdigest()[:12]}/{name}"
@@ -76,7 +80,7 @@ class Lake:
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as the zone table ``name`` (a full refresh) and read it back."""
         # A table written again gets a new folder: earlier results still read the old one.
-        path = self.path(name) + (f"-{uuid.uuid4().hex[:8]}" if name in self._paths else "")
+        path = self.new_path(name) if name in self._paths else self.path(name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

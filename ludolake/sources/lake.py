@@ -12,6 +12,7 @@ from ludolake.operators.cleaning import conform_columns
 from ludolake.plans import cleaned
 from ludolake.plans.zone import Lake
 from ludolake.schemas import RAW_SCHEMAS, USAGE_RECORD_COLUMNS
+from ludolake.sources.files import read_raw_csv
 
 SNAPSHOT_COLUMN = "snapshot"
 
@@ -25,8 +26,8 @@ def write_snapshot(df: DataFrame, path: str, spark: SparkSession, run_ts: dateti
     latest copy is the greatest partition.
     """
     stamp = (run_ts or datetime.now(timezone.utc)).strftime("%Y%m%dT%H%M%S")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    writer = df.withColumn(SNAPSHOT_COLUMN, F.lit(stamp)).write.mode("overwrite").partitionBy(SNAPSHOT_COLUMN)
+    writer = (df.withColumn(SNAPSHOT_COLUMN, F.lit(stamp)).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT_COLUMN))
     if fmt == "csv":
         # Keep padding exactly: the CSV writer trims values unless told not to.
         writer = (writer.option("header", True).option("escape", '"')
@@ -39,6 +40,19 @@ def write_snapshot(df: DataFrame, path: str, spark: SparkSession, run_ts: dateti
     return reader.load(path).filter(F.col(SNAPSHOT_COLUMN) == stamp).drop(SNAPSHOT_COLUMN)
 
 
+def import_csv_dump(spark: SparkSession, lake_dir: str, path: str, name: str) -> DataFrame:
+    """Load a CSV dump of the raw table ``name`` as a typed table: a timestamped copy and a latest copy.
+
+    ``path`` is a file, folder or glob of headed comma-separated UTF-8 files.
+    A file is read by one task, as quoted fields may hold line breaks, so large
+    dumps should come in several.
+    """
+    lake = Lake.of(spark, lake_dir)
+    landed = read_raw_csv(spark, path, RAW_SCHEMAS[name])
+    stamped = write_snapshot(landed, lake.lasting_path(f"imports/{name}"), spark)
+    return lake.write(stamped, f"latest/{name}")
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the greatest snapshot partition under ``path`` (pruned to that partition)."""
     snaps = spark.read.parquet(path)
