@@ -366,16 +366,16 @@ def stream_polls_frame(raw: DataFrame) -> DataFrame:
     return raw.drop(*STREAM_DROPPED).select(*STREAM_COLUMNS)
 
 
-def stream_duplicates_frame(raw: DataFrame) -> DataFrame:
+def stream_duplicates_frame(raw: DataFrame, materialize=None) -> DataFrame:
     """Groups of exact twin poll rows, compared on every column but ``ingest_seq``."""
-    groups = duplicate_groups(raw)
+    groups = duplicate_groups(raw, materialize=materialize)
     return groups.select("first_ingest_seq", "id", "snapshot_ts", "game_name", "viewer_count", "copies")
 
 
 def stream_duplicate_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Stream poll rows that have exact twins, one row per group of copies (a published report)."""
     lake = Lake.of(spark, lake_dir)
-    return lake.table("reports/stream_duplicates", lambda: stream_duplicates_frame(lake.raw("stream_polls")))
+    return lake.table("reports/stream_duplicates", lambda: stream_duplicates_frame(lake.raw("stream_polls"), lake.scratch))
 
 
 def stream_null_profile(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -243,4 +243,13 @@ top_indie_developers_by_revenue = _over_fact(top_indie_revenue_view)
 top_indie_developers_by_rating = _over_fact(top_indie_rating_view)
 revenue_by_country_genre = _over_fact(revenue_country_genre_view)
 developer_country_rows = _over_fact(developer_country_view)
-top_viewed_games = _over_fact(top_viewed_view)
+
+
+def top_viewed_games(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Summed viewers per title, streamer and language.
+
+    The link table already has one row per stream observation, so the copies
+    that the fact table adds per developer need not be removed again.
+    """
+    streams = model.build_streamed_games(spark, lake_dir)
+    return top_viewed_view(streams.withColumn("viewer_count", F.col("viewer_count").cast("double")))

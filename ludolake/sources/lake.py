@@ -95,10 +95,8 @@ def stream_master(spark: SparkSession, lake_dir: str) -> DataFrame:
     def build() -> DataFrame:
         polls = lake.raw("stream_polls").select(*STREAM_MASTER_COLUMNS)
         dated = polls.withColumn("poll_date", F.to_date("snapshot_ts"))
-        # Range-partitioning on (date, landing order) gives each writer a contiguous
-        # slice of dates, so few files per date, balanced even when one date is hot;
-        # AQE sizes the partitions from the data.
-        return dated.repartitionByRange("poll_date", "ingest_seq")
+        # Few files per date: AQE merges small dates into one writer and splits a large one.
+        return dated.hint("rebalance", "poll_date")
 
     return lake.table("stream_master", build, partition_by=["poll_date"])
 

@@ -50,3 +50,22 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
     text = plan_text(streams.top_streams_per_game(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_each_kind_of_saved_page_is_scanned_once(spark, sf001):
+    from ludolake.plans.zone import Lake
+    from ludolake.sources.pages import developer_tables_frame, store_table_frame
+    raw = Lake.of(spark, sf001).raw("store_pages")
+    for frame, kinds in ((store_table_frame, 3), (developer_tables_frame, 1)):
+        assert plan_text(frame(raw)).count("FileScan parquet") <= kinds
+
+
+def test_duplicate_report_moves_hashes_not_rows(spark, sf001):
+    from ludolake.operators.dedup import duplicate_groups
+    from ludolake.plans.zone import Lake
+    lake = Lake.of(spark, sf001)
+    polls = lake.raw("stream_polls")
+    plain, hashed = duplicate_groups(polls), duplicate_groups(polls, materialize=lake.scratch)
+    assert "BroadcastHashJoin" in plan_text(hashed)
+    assert plain.count() == hashed.count() > 0
+    assert plain.exceptAll(hashed).count() == 0
