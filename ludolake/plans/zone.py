@@ -48,12 +48,30 @@ class Lake:
         Once files land or change, a new one builds its tables anew; what earlier
         results read stays where it is.
         """
-        key = (spark.sparkContext.applicationId, warehouse_dir(spark), lake_dir.rstrip("/"), _landed_files(spark, lake_dir))
+        key = cls._key(spark, lake_dir)
         lake = cls._open.get(key)
         if lake is None:
             lake = cls._open[key] = cls(spark, lake_dir)
         return lake
 
+    @staticmethod
+    def _key(spark: SparkSession, lake_dir: str) -> tuple[str, str, str, int]:
+        return spark.sparkContext.applicationId, warehouse_dir(spark), lake_dir.rstrip("/"), _landed_files(spark, lake_dir)
+
+    @classmethod
+    def drop_outdated(cls, spark: SparkSession, lake_dir: str) -> int:
+        """Delete what this session built from earlier states of the landed files; returns the number of such builds.
+
+        Results that still read those tables can no longer be computed, so show or
+        write them first.  Tables of other sessions and of streams stay.
+        """
+        current = cls._key(spark, lake_dir)
+        outdated = [key for key in cls._open if key[:3] == current[:3] and key != current]
+        for key in outdated:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(cls._open.pop(key).run_dir)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return len(outdated)
+
     @classmethod
     def forget(cls) -> None:
         """Forget published tables so the next job rebuilds them (files stay)."""
