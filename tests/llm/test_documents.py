@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ludolake.llm.byte_bpe import encode_and_decode, read_ranks
+from ludolake.llm.byte_bpe import SqlBpe, encode_and_decode, read_ranks
 from ludolake.llm.license_texts import PHRASES, TEMPLATES
 from ludolake.llm.licenses import scan_licenses
 from ludolake.llm.line_templates import drop_recurring_lines
@@ -87,6 +87,15 @@ def test_bpe_round_trip(docs, texts, empty):
     assert encode_and_decode(empty, "doc_id", "text", file).count() == 0
 
 
+def test_words_of_every_length_equal_the_library():
+    file, draw = read_tokenizer("byte_bpe_multi_50k.tiktoken"), random.Random(8)
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=read_ranks(file), special_tokens={})
+    words = ["".join(draw.choices("aaeinorstthéüж語", k=n)) for n in range(1, 70) for _ in range(20)] + ["a" * n for n in range(40, 56)]
+    for word, (n, ids, spelled) in zip(words, SqlBpe(file).encode(words), strict=True):
+        expected = library.encode_ordinary(word)
+        assert (n, ids, spelled) == (len(expected), ",".join(map(str, expected)), word.encode())
+
+
 def test_packing_places_every_token_once(docs, texts, empty):
     file = read_tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_str(file.decode())
