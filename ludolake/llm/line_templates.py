@@ -9,13 +9,18 @@ documents are dropped.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.llm.components import smallest_reachable
 from ludolake.llm.tables import Scratch
 
 #: Stands for a word with a digit in it: dates, amounts, counters, versions.
 FIELD = "<*>"
+#: Share of common word pairs from which two texts are near-copies; buckets of a text, and hashes that must agree for one.
+ALIKE, BANDS, BAND = 0.8, 10, 3
 
 
 def _masked(line: Column) -> Column:
@@ -29,45 +34,67 @@ def _leaf(masked: Column, depth: int) -> Column:
     return F.xxhash64(words, F.substring_index(masked, " ", depth))
 
 
-def recurring_lines(df: DataFrame, key: str, text: str, least_documents: int = 5, depth: int = 5, least_fixed: float = 0.5) -> DataFrame:
-    """Lines to drop: ``row`` (the key and a hash of the text) and ``lines``, their places in the text from 0.
+def near_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Groups of texts (``doc``, ``text``) that have most of their pairs of neighbouring words in common.
+
+    Columns are those of :func:`~ludolake.llm.components.smallest_reachable`.
+    The smallest values of the pairs' hashes, each under another mask, sort the
+    texts into buckets; within a bucket, each text is compared with the smallest.
+    """
+    words = F.split(F.trim("text"), r"\s+")
+    pairs = F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
+    texts = scratch.keep(texts.select("doc", pairs.alias("pairs")), "pairs")
+    draw = random.Random(3)
+    least = [F.min(F.col("pair").bitwiseXOR(F.lit(draw.getrandbits(63)))).alias(f"m{i}") for i in range(BANDS * BAND)]
+    keys = F.array(*[F.xxhash64(F.lit(b), *[f"m{i}" for i in range(b * BAND, (b + 1) * BAND)]) for b in range(BANDS)])
+    members = scratch.keep(texts.select("doc", F.explode("pairs").alias("pair")).groupBy("doc").agg(*least)
+                           .select("doc", F.explode(keys).alias("bucket")), "buckets")
+    shared = members.groupBy("bucket").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first <> last")
+    links = members.join(shared, "bucket").where("doc <> first").select("doc", "first").distinct()
+    both = links.join(texts, "doc").join(texts.select(F.col("doc").alias("first"), F.col("pairs").alias("others")), "first")
+    common = F.size(F.array_intersect("pairs", "others"))
+    close = both.where(common * (1 + ALIKE) >= (F.size("pairs") + F.size("others")) * ALIKE)
+    return smallest_reachable(close.select(F.col("doc").alias("u"), F.col("first").alias("v")), scratch)
+
+
+def recurring_lines(df: DataFrame, text: str, least_documents: int = 5, depth: int = 5, least_fixed: float = 0.5) -> DataFrame:
+    """Lines to drop: ``doc`` (a hash of the text) and ``lines``, their places in the text from 0.
 
     A template counts if at least ``least_fixed`` of its words are fixed and it
-    occurs in at least ``least_documents`` documents.  Copies of a whole document
-    repeat all of its lines, which does not make them boilerplate: a line is
-    dropped only if its template is at least twice as frequent as what makes up
-    most of the document.
+    occurs in at least ``least_documents`` documents.  Copies and near-copies of a
+    document repeat its lines, which does not make them boilerplate: each group of
+    them counts as one document.
     """
     scratch = Scratch(df.sparkSession, "lines")
-    rows = df.where(F.col(text).isNotNull()).select(F.struct(F.col(key).alias("key"), F.xxhash64(key, text).alias("hash")).alias("row"),
-                                                    F.col(text).alias("text"))
+    rows = df.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
     # Each document counts once for a leaf, so counts combine before the shuffle.
     leaves = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.when(F.trim(line) != "", _leaf(_masked(line), depth))))
-    frequent = scratch.keep(rows.select(F.explode(leaves).alias("leaf")).where("leaf is not null").groupBy("leaf").count()
-                            .where(F.col("count") >= least_documents).select("leaf"), "leaves")
-    lines = (rows.select("row", F.length("text").alias("size"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
-             .withColumn("length", F.length("words") + 1).withColumn("words", _masked(F.col("words"))).where("words <> ''")
-             .withColumn("leaf", _leaf(F.col("words"), depth)))
-    known = scratch.keep(lines.join(frequent, "leaf").withColumn("words", F.split("words", " ")), "known")
+    frequent = scratch.keep(rows.select("doc", F.explode(leaves).alias("leaf")).where("leaf is not null")
+                            .groupBy("leaf").agg(F.count("*").alias("count"), F.min("doc").alias("first"), F.max("doc").alias("last"))
+                            .where((F.col("count") >= least_documents) & (F.col("first") != F.col("last"))).select("leaf"), "leaves")
+    lines = (rows.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+             .withColumn("words", _masked(F.col("words"))).where("words <> ''").withColumn("leaf", _leaf(F.col("words"), depth)))
+    # From here on, equal texts are one.
+    known = scratch.keep(lines.join(frequent, "leaf").distinct().withColumn("words", F.split("words", " ")), "known")
 
     # Past the leading words, a word is fixed if enough lines of the leaf have it at the same place.
-    rest = known.where(F.size("words") > depth).select("row", "line", "leaf", F.posexplode("words").alias("place", "word")).where(F.col("place") >= depth)
+    rest = known.where(F.size("words") > depth).select("doc", "line", "leaf", F.posexplode("words").alias("place", "word")).where(F.col("place") >= depth)
     fixed = rest.groupBy("leaf", "place", "word").count().where(F.col("count") >= least_documents).drop("count")
-    tails = (rest.join(fixed, ["leaf", "place", "word"]).groupBy("row", "line")
+    tails = (rest.join(fixed, ["leaf", "place", "word"]).groupBy("doc", "line")
              .agg(F.count("*").alias("fixed"), F.sum(F.xxhash64("place", "word").cast("decimal(38,0)")).alias("tail")))
-    parsed = (known.select("row", "size", "line", "length", "leaf", F.size("words").alias("n")).join(tails, ["row", "line"], "left")
+    parsed = (known.select("doc", "line", "leaf", F.size("words").alias("n")).join(tails, ["doc", "line"], "left")
               .withColumn("fixed", F.coalesce("fixed", F.lit(0)) + F.least("n", F.lit(depth)))
               .withColumn("template", F.when(F.col("fixed") >= F.col("n") * least_fixed, F.xxhash64("leaf", "tail"))))
-    parsed = scratch.keep(parsed.where("template is not null").select("row", "size", "line", "length", "template"), "parsed")
-    found = (parsed.select("row", "template").distinct().groupBy("template").agg(F.count("*").alias("documents"))
-             .where(F.col("documents") >= least_documents))
-    recurring = scratch.keep(parsed.join(found, "template").drop("template"), "recurring")
+    parsed = scratch.keep(parsed.where("template is not null").select("doc", "line", "template"), "parsed")
+
+    def in_enough(lines: DataFrame, document: str) -> DataFrame:
+        counts = lines.select(document, "template").distinct().groupBy("template").count()
+        return lines.join(counts.where(F.col("count") >= least_documents).select("template"), "template")
 
-    # How often the greater part of a document's text occurs: 1, unless the document is one of many copies.
-    others = recurring.groupBy("row").agg((F.first("size") + 1 - F.sum("length")).alias("length")).where("length > 0").withColumn("documents", F.lit(1).cast("long"))
-    usual = (recurring.select("row", "length", "documents").unionByName(others.select("row", "length", "documents"))
-             .groupBy("row").agg(F.percentile("documents", 0.5, F.col("length").cast("long")).alias("usual")))
-    return recurring.join(usual, "row").where("documents >= 2 * usual").groupBy("row").agg(F.collect_set("line").alias("lines"))
+    repeated = scratch.keep(in_enough(parsed, "doc"), "repeated")
+    copies = near_copies(rows.join(repeated.select("doc").distinct(), "doc", "left_semi").distinct(), scratch)
+    grouped = repeated.join(copies, F.col("doc") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc"))
+    return in_enough(scratch.keep(grouped.select("doc", "line", "template", "group"), "grouped"), "group").groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(df: DataFrame, key: str, text: str, report: str | None = None, **options: float) -> DataFrame:
@@ -77,9 +104,10 @@ def drop_recurring_lines(df: DataFrame, key: str, text: str, report: str | None
     rows are treated like others.  Options are those of :func:`recurring_lines`;
     ``report`` names a column for the number of dropped lines.
     """
-    drops = recurring_lines(df, key, text, **options).select(F.col("row").alias("_row"), F.col("lines").alias("_lines"))
-    own = F.struct(F.col(key).alias("key"), F.xxhash64(key, text).alias("hash"))
-    marked = df.withColumn("_own", own).join(drops, F.col("_own") == F.col("_row"), "left")
+    drops = recurring_lines(df, text, **options).select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines"))
+    # Null texts have nothing to drop; their keys spread them.
+    own = F.when(F.col(text).isNull(), F.xxhash64(key)).otherwise(F.xxhash64(text))
+    marked = df.withColumn("_own", own).join(drops, (F.col("_own") == F.col("_doc")) & F.col(text).isNotNull(), "left")
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
     out = marked.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept))
     if report:

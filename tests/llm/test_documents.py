@@ -173,6 +173,25 @@ def test_recurring_lines_go_and_documents_stay(spark, empty):
     assert drop_recurring_lines(empty, "doc_id", "text").count() == 0
 
 
+def invented_words(seed: int, n: int) -> str:
+    """Words that no other seed gives, made up for the tests."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(n))
+
+
+def test_copies_count_once_for_recurring_lines(spark):
+    # Made-up texts: a footer in six documents, one of them copied 30 times, and in a short one that has little else.
+    footer = "All rights to this page are reserved by its owners"
+    own = {i: invented_words(i, 30) for i in range(6)} | {6: "short"}
+    rows = [(i, f"{t}\n{footer}") for i, t in own.items()] + [(100 + i, f"{own[0]}\n{footer}") for i in range(30)]
+    # Near-copies differ in one word of one line; their other line stays.
+    body = invented_words(50, 60)
+    near = [(200 + i, f"{body} {invented_words(60 + i, 1)}\n{invented_words(51, 20)}") for i in range(12)]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows + near, "doc_id long, text string"), "doc_id", "text").collect()}
+    assert all(found[i] == own.get(i, own[0]) for i, _ in rows)
+    assert all(found[i] == t for i, t in near)
+
+
 def test_shards_move_only_to_the_new_one(docs, texts, empty):
     rows = shard_records(docs, "doc_id", "text").collect()
     assert len(rows) == len(texts) + 2
