@@ -28,10 +28,10 @@ def _masked(line: Column) -> Column:
     return F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)).otherwise(trimmed)
 
 
-def _leaf(masked: Column, depth: int) -> Column:
-    """Place in the tree: number of words, then the leading words."""
-    words = F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit("")))
-    return F.xxhash64(words, F.substring_index(masked, " ", depth))
+def _leaf(masked: Column, depth: int, long_line: int) -> Column:
+    """Place in the tree: number of words, then the leading words; odd for lines of ``long_line`` words or more."""
+    blanks = F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit("")))
+    return F.xxhash64(blanks, F.substring_index(masked, " ", depth)).bitwiseAND(F.lit(-2)).bitwiseOR((blanks + 1 >= long_line).cast("long"))
 
 
 def near_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -57,44 +57,47 @@ def near_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
     return smallest_reachable(close.select(F.col("doc").alias("u"), F.col("first").alias("v")), scratch)
 
 
-def recurring_lines(df: DataFrame, text: str, least_documents: int = 5, depth: int = 5, least_fixed: float = 0.5) -> DataFrame:
+def recurring_lines(df: DataFrame, text: str, least_documents: int = 5, depth: int = 5, least_fixed: float = 0.5,
+                    long_line: int = 50, least_for_long: int = 2) -> DataFrame:
     """Lines to drop: ``doc`` (a hash of the text) and ``lines``, their places in the text from 0.
 
     A template counts if at least ``least_fixed`` of its words are fixed and it
-    occurs in at least ``least_documents`` documents.  Copies and near-copies of a
-    document repeat its lines, which does not make them boilerplate: each group of
-    them counts as one document.
+    occurs in at least ``least_documents`` documents.  Lines of ``long_line`` words
+    or more do not recur by chance, so ``least_for_long`` documents are enough.
+    Copies and near-copies of a document repeat its lines, which does not make
+    them boilerplate: each group of them counts as one document.
     """
+    enough = F.col("count") >= F.when(F.col("leaf").bitwiseAND(F.lit(1)) == 1, least_for_long).otherwise(least_documents)
     scratch = Scratch(df.sparkSession, "lines")
     rows = df.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
     # Each document counts once for a leaf, so counts combine before the shuffle.
-    leaves = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.when(F.trim(line) != "", _leaf(_masked(line), depth))))
+    leaves = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.when(F.trim(line) != "", _leaf(_masked(line), depth, long_line))))
     frequent = scratch.keep(rows.select("doc", F.explode(leaves).alias("leaf")).where("leaf is not null")
                             .groupBy("leaf").agg(F.count("*").alias("count"), F.min("doc").alias("first"), F.max("doc").alias("last"))
-                            .where((F.col("count") >= least_documents) & (F.col("first") != F.col("last"))).select("leaf"), "leaves")
+                            .where(enough & (F.col("first") != F.col("last"))).select("leaf"), "leaves")
     lines = (rows.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-             .withColumn("words", _masked(F.col("words"))).where("words <> ''").withColumn("leaf", _leaf(F.col("words"), depth)))
+             .withColumn("words", _masked(F.col("words"))).where("words <> ''").withColumn("leaf", _leaf(F.col("words"), depth, long_line)))
     # From here on, equal texts are one.
     known = scratch.keep(lines.join(frequent, "leaf").distinct().withColumn("words", F.split("words", " ")), "known")
 
     # Past the leading words, a word is fixed if enough lines of the leaf have it at the same place.
     rest = known.where(F.size("words") > depth).select("doc", "line", "leaf", F.posexplode("words").alias("place", "word")).where(F.col("place") >= depth)
-    fixed = rest.groupBy("leaf", "place", "word").count().where(F.col("count") >= least_documents).drop("count")
+    fixed = rest.groupBy("leaf", "place", "word").count().where(enough).drop("count")
     tails = (rest.join(fixed, ["leaf", "place", "word"]).groupBy("doc", "line")
              .agg(F.count("*").alias("fixed"), F.sum(F.xxhash64("place", "word").cast("decimal(38,0)")).alias("tail")))
     parsed = (known.select("doc", "line", "leaf", F.size("words").alias("n")).join(tails, ["doc", "line"], "left")
               .withColumn("fixed", F.coalesce("fixed", F.lit(0)) + F.least("n", F.lit(depth)))
               .withColumn("template", F.when(F.col("fixed") >= F.col("n") * least_fixed, F.xxhash64("leaf", "tail"))))
-    parsed = scratch.keep(parsed.where("template is not null").select("doc", "line", "template"), "parsed")
+    parsed = scratch.keep(parsed.where("template is not null").select("doc", "line", "leaf", "template"), "parsed")
 
     def in_enough(lines: DataFrame, document: str) -> DataFrame:
-        counts = lines.select(document, "template").distinct().groupBy("template").count()
-        return lines.join(counts.where(F.col("count") >= least_documents).select("template"), "template")
+        counts = lines.select(document, "leaf", "template").distinct().groupBy("leaf", "template").count()
+        return lines.join(counts.where(enough).drop("count"), ["leaf", "template"])
 
     repeated = scratch.keep(in_enough(parsed, "doc"), "repeated")
     copies = near_copies(rows.join(repeated.select("doc").distinct(), "doc", "left_semi").distinct(), scratch)
     grouped = repeated.join(copies, F.col("doc") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc"))
-    return in_enough(scratch.keep(grouped.select("doc", "line", "template", "group"), "grouped"), "group").groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    return in_enough(scratch.keep(grouped.select("doc", "line", "leaf", "template", "group"), "grouped"), "group").groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(df: DataFrame, key: str, text: str, report: str | None = None, **options: float) -> DataFrame:

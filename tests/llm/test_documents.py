@@ -192,6 +192,16 @@ def test_copies_count_once_for_recurring_lines(spark):
     assert all(found[i] == t for i, t in near)
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    passage, line = invented_words(70, 55), invented_words(71, 12)
+    own = {i: invented_words(72 + i, 40) for i in range(2)}
+    # A document and its near-copy, made up for the test, keep the long line they share.
+    near = [(10 + i, f"{invented_words(80, 60)}\n{invented_words(81, 20)} {invented_words(82 + i, 1)}") for i in range(2)]
+    rows = [(i, f"{t}\n{passage}\n{line}") for i, t in own.items()]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows + near, "doc_id long, text string"), "doc_id", "text").collect()}
+    assert found == {i: f"{t}\n{line}" for i, t in own.items()} | dict(near)
+
+
 def test_shards_move_only_to_the_new_one(docs, texts, empty):
     rows = shard_records(docs, "doc_id", "text").collect()
     assert len(rows) == len(texts) + 2
