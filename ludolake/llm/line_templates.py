@@ -61,9 +61,10 @@ def recurring_lines(df: DataFrame, text: str, least_documents: int = 5, depth: i
                     long_line: int = 50, least_for_long: int = 2) -> DataFrame:
     """Lines to drop: ``doc`` (a hash of the text) and ``lines``, their places in the text from 0.
 
-    A template counts if at least ``least_fixed`` of its words are fixed and it
-    occurs in at least ``least_documents`` documents.  Lines of ``long_line`` words
-    or more do not recur by chance, so ``least_for_long`` documents are enough.
+    A template counts if at least ``least_fixed`` of its words, and one at least,
+    are fixed, and it occurs in at least ``least_documents`` documents.  Words with
+    digits are never fixed, since rows of numbers are data.  Lines of ``long_line``
+    words or more do not recur by chance, so ``least_for_long`` documents are enough.
     Copies and near-copies of a document repeat its lines, which does not make
     them boilerplate: each group of them counts as one document.
     """
@@ -81,13 +82,14 @@ def recurring_lines(df: DataFrame, text: str, least_documents: int = 5, depth: i
     known = scratch.keep(lines.join(frequent, "leaf").distinct().withColumn("words", F.split("words", " ")), "known")
 
     # Past the leading words, a word is fixed if enough lines of the leaf have it at the same place.
-    rest = known.where(F.size("words") > depth).select("doc", "line", "leaf", F.posexplode("words").alias("place", "word")).where(F.col("place") >= depth)
+    rest = known.where(F.size("words") > depth).select("doc", "line", "leaf", F.posexplode("words").alias("place", "word")).where((F.col("place") >= depth) & (F.col("word") != FIELD))
     fixed = rest.groupBy("leaf", "place", "word").count().where(enough).drop("count")
     tails = (rest.join(fixed, ["leaf", "place", "word"]).groupBy("doc", "line")
              .agg(F.count("*").alias("fixed"), F.sum(F.xxhash64("place", "word").cast("decimal(38,0)")).alias("tail")))
-    parsed = (known.select("doc", "line", "leaf", F.size("words").alias("n")).join(tails, ["doc", "line"], "left")
-              .withColumn("fixed", F.coalesce("fixed", F.lit(0)) + F.least("n", F.lit(depth)))
-              .withColumn("template", F.when(F.col("fixed") >= F.col("n") * least_fixed, F.xxhash64("leaf", "tail"))))
+    leading = F.size(F.filter(F.slice("words", 1, depth), lambda word: word != FIELD))
+    parsed = (known.select("doc", "line", "leaf", F.size("words").alias("n"), leading.alias("leading")).join(tails, ["doc", "line"], "left")
+              .withColumn("fixed", F.coalesce("fixed", F.lit(0)) + F.col("leading"))
+              .withColumn("template", F.when(F.col("fixed") >= F.greatest(F.lit(1), F.col("n") * least_fixed), F.xxhash64("leaf", "tail"))))
     parsed = scratch.keep(parsed.where("template is not null").select("doc", "line", "leaf", "template"), "parsed")
 
     def in_enough(lines: DataFrame, document: str) -> DataFrame:

@@ -202,6 +202,13 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert found == {i: f"{t}\n{line}" for i, t in own.items()} | dict(near)
 
 
+def test_rows_of_numbers_are_no_boilerplate(spark):
+    # Made-up tables: every row is different, but all have three numbers, or a word and seven numbers.
+    rows = [(i, f"{invented_words(90 + i, 30)}\n{i}.5 {i + 30} {i * 7}\ntotal {' '.join(str(i * n) for n in range(7))}") for i in range(8)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r.doc_id: r.text for r in found} == dict(rows)
+
+
 def test_shards_move_only_to_the_new_one(docs, texts, empty):
     rows = shard_records(docs, "doc_id", "text").collect()
     assert len(rows) == len(texts) + 2
