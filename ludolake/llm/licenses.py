@@ -53,8 +53,8 @@ class WordAutomaton:
             words = [self.ids.setdefault(w, len(self.ids) + 1) for w in split_words(text)]
             self.lengths.append(len(words))
             self._add(words, number)
-        spelled = {label: [self.ids.setdefault(w, len(self.ids) + 1) for w in split_words(text)] for text, label in phrases.items()}
-        for words in spelled.values():
+        spelled = [(label, [self.ids.setdefault(w, len(self.ids) + 1) for w in split_words(text)]) for text, label in phrases.items()]
+        for _, words in spelled:
             self._add(words, None)
         order = sorted(range(1, len(self.states)), key=lambda s: self.states[s].length)
         for s in reversed(order):
@@ -64,7 +64,7 @@ class WordAutomaton:
             if self.states[s].length < min(shortest, *self.lengths):
                 self.states[s].ends = set()
         at = {}
-        for label, words in spelled.items():
+        for label, words in spelled:
             s = 0
             for w in words:
                 s = self.states[s].next[w]

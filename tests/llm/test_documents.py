@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from ludolake.llm.byte_bpe import SqlBpe, encode_and_decode, read_ranks
 from ludolake.llm.license_texts import PHRASES, TEMPLATES
-from ludolake.llm.licenses import scan_licenses
+from ludolake.llm.licenses import LicenseScanner, scan_licenses
 from ludolake.llm.line_templates import drop_recurring_lines
 from ludolake.llm.packing import pack_documents, plan_windows
 from ludolake.llm.sharding import shard_records
@@ -66,6 +66,11 @@ def test_license_phrases_and_spans(spark, docs, texts, empty):
     assert scan_licenses(empty, "doc_id", "text").count() == 0
 
 
+def test_phrases_may_share_a_label():
+    scanner = LicenseScanner({"mit license": "mit", "expat license": "mit"}, TEMPLATES)
+    assert scanner.scan("the MIT License or Expat License")[1] == [(1, "mit"), (4, "mit")]
+
+
 def test_token_counts_equal_the_library(docs, texts, empty):
     file = read_tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_str(file.decode())
