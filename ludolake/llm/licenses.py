@@ -37,8 +37,8 @@ class State:
     next: dict[int, int] = field(default_factory=dict)
     #: (template, place of its last word) wherever the state's runs end; short runs say little and keep none.
     ends: set[tuple[int, int]] = field(default_factory=set)
-    #: Lengths and labels of the phrases that end with the state's runs.
-    phrases: tuple[tuple[int, str], ...] = ()
+    #: Lengths of the phrases and whole templates that end with the state's runs, with a phrase's label or a template's number.
+    whole: tuple[tuple[int, str | int], ...] = ()
 
 
 class WordAutomaton:
@@ -48,14 +48,16 @@ class WordAutomaton:
         self.ids: dict[bytes, int] = {}
         self.states = [State(0)]
         self.labels = list(templates)
-        self.lengths = []
+        self.lengths, spelled = [], []
         for number, text in enumerate(templates.values()):
             words = [self.ids.setdefault(w, len(self.ids) + 1) for w in split_words(text)]
             self.lengths.append(len(words))
             self._add(words, number)
-        spelled = [(label, [self.ids.setdefault(w, len(self.ids) + 1) for w in split_words(text)]) for text, label in phrases.items()]
-        for _, words in spelled:
+            spelled.append((number, words))
+        for text, label in phrases.items():
+            words = [self.ids.setdefault(w, len(self.ids) + 1) for w in split_words(text)]
             self._add(words, None)
+            spelled.append((label, words))
         order = sorted(range(1, len(self.states)), key=lambda s: self.states[s].length)
         for s in reversed(order):
             if (link := self.states[s].link) > 0:
@@ -70,7 +72,7 @@ class WordAutomaton:
                 s = self.states[s].next[w]
             at.setdefault(s, []).append((len(words), label))
         for s in order:
-            self.states[s].phrases = (*at.get(s, ()), *self.states[self.states[s].link].phrases)
+            self.states[s].whole = (*at.get(s, ()), *self.states[self.states[s].link].whole)
 
     def _add(self, words: list[int], template: int | None) -> None:
         last = 0
@@ -145,19 +147,23 @@ class LicenseScanner:
         for place, word in enumerate(words, first):
             if word not in states[s].next:
                 if length >= enough:
-                    matches.append((place, length, s))
+                    matches.append((place, length, states[s].ends))
                 while s and word not in states[s].next:
                     s = states[s].link
                     length = states[s].length
             s, length = states[s].next[word], length + 1
-            for n, label in states[s].phrases:
-                if n <= length:
-                    phrases.append((place - n + 1, label))
+            for n, found in states[s].whole:
+                if n > length:
+                    continue
+                if isinstance(found, str):
+                    phrases.append((place - n + 1, found))
+                else:  # the text may go on like a longer template
+                    matches.append((place + 1, n, {(found, n - 1)}))
         if length >= enough:
-            matches.append((first + len(words), length, s))
+            matches.append((first + len(words), length, states[s].ends))
 
-    def _chain(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, str, float]]:
-        """Chain the matches (end, length, state) of each template that keep its order and lie close together."""
+    def _chain(self, matches: list[tuple[int, int, set[tuple[int, int]]]]) -> list[tuple[int, int, str, float]]:
+        """Chain the matches (end, length, places in templates) of each template that keep its order and lie close together."""
         lengths, found, open_chains = self.automaton.lengths, [], {}
 
         def close(template: int, chain: Chain) -> None:
@@ -165,8 +171,8 @@ class LicenseScanner:
             if cover >= self.least_cover:
                 found.append((chain.start, chain.end, self.automaton.labels[template], min(1.0, cover)))
 
-        for end, length, s in matches:
-            for template, place in sorted(self.automaton.states[s].ends):
+        for end, length, ends in matches:
+            for template, place in sorted(ends):
                 if length < min(self.shortest, lengths[template]):
                     continue
                 chain = open_chains.get(template)

@@ -71,6 +71,11 @@ def test_phrases_may_share_a_label():
     assert scanner.scan("the MIT License or Expat License")[1] == [(1, "mit"), (4, "mit")]
 
 
+def test_whole_template_that_begins_a_longer_one():
+    scanner = LicenseScanner({}, {"line": "released under the terms below", "notice": "released under the terms below the authors give no warranty of any kind"})
+    assert scanner.scan("Released under the terms below. The end")[2] == [(0, 5, "line", 1.0)]
+
+
 def test_token_counts_equal_the_library(docs, texts, empty):
     file = read_tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_str(file.decode())
