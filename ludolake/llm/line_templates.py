@@ -42,10 +42,10 @@ def near_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
     texts into buckets; within a bucket, each text is compared with the smallest.
     """
     words = F.split(F.trim("text"), r"\s+")
-    pairs = F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
+    pairs = F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.hash(a, b)))
     texts = scratch.keep(texts.select("doc", pairs.alias("pairs")), "pairs")
     draw = random.Random(3)
-    least = [F.min(F.col("pair").bitwiseXOR(F.lit(draw.getrandbits(63)))).alias(f"m{i}") for i in range(BANDS * BAND)]
+    least = [F.min(F.col("pair").bitwiseXOR(F.lit(draw.getrandbits(31)))).alias(f"m{i}") for i in range(BANDS * BAND)]
     keys = F.array(*[F.xxhash64(F.lit(b), *[f"m{i}" for i in range(b * BAND, (b + 1) * BAND)]) for b in range(BANDS)])
     members = scratch.keep(texts.select("doc", F.explode("pairs").alias("pair")).groupBy("doc").agg(*least)
                            .select("doc", F.explode(keys).alias("bucket")), "buckets")
@@ -54,7 +54,10 @@ def near_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
     both = links.join(texts, "doc").join(texts.select(F.col("doc").alias("first"), F.col("pairs").alias("others")), "first")
     common = F.size(F.array_intersect("pairs", "others"))
     close = both.where(common * (1 + ALIKE) >= (F.size("pairs") + F.size("others")) * ALIKE)
-    return smallest_reachable(close.select(F.col("doc").alias("u"), F.col("first").alias("v")), scratch)
+    groups = smallest_reachable(close.select(F.col("doc").alias("u"), F.col("first").alias("v")), scratch)
+    scratch.drop("pairs")
+    scratch.drop("buckets")
+    return groups
 
 
 def recurring_lines(df: DataFrame, text: str, least_documents: int = 5, depth: int = 5, least_fixed: float = 0.5,
@@ -78,8 +81,8 @@ def recurring_lines(df: DataFrame, text: str, least_documents: int = 5, depth: i
                             .where(enough & (F.col("first") != F.col("last"))).select("leaf"), "leaves")
     lines = (rows.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "words"))
              .withColumn("words", _masked(F.col("words"))).where("words <> ''").withColumn("leaf", _leaf(F.col("words"), depth, long_line)))
-    # From here on, equal texts are one.
-    known = scratch.keep(lines.join(frequent, "leaf").distinct().withColumn("words", F.split("words", " ")), "known")
+    # From here on, equal texts are one.  The smaller side of a join with texts is hashed, which spares sorting them.
+    known = scratch.keep(lines.join(frequent.hint("shuffle_hash"), "leaf").distinct().withColumn("words", F.split("words", " ")), "known")
 
     # Past the leading words, a word is fixed if enough lines of the leaf have it at the same place.
     rest = known.where(F.size("words") > depth).select("doc", "line", "leaf", F.posexplode("words").alias("place", "word")).where((F.col("place") >= depth) & (F.col("word") != FIELD))
@@ -91,13 +94,14 @@ def recurring_lines(df: DataFrame, text: str, least_documents: int = 5, depth: i
               .withColumn("fixed", F.coalesce("fixed", F.lit(0)) + F.col("leading"))
               .withColumn("template", F.when(F.col("fixed") >= F.greatest(F.lit(1), F.col("n") * least_fixed), F.xxhash64("leaf", "tail"))))
     parsed = scratch.keep(parsed.where("template is not null").select("doc", "line", "leaf", "template"), "parsed")
+    scratch.drop("known")
 
     def in_enough(lines: DataFrame, document: str) -> DataFrame:
         counts = lines.select(document, "leaf", "template").distinct().groupBy("leaf", "template").count()
         return lines.join(counts.where(enough).drop("count"), ["leaf", "template"])
 
     repeated = scratch.keep(in_enough(parsed, "doc"), "repeated")
-    copies = near_copies(rows.join(repeated.select("doc").distinct(), "doc", "left_semi").distinct(), scratch)
+    copies = near_copies(rows.join(repeated.select("doc").distinct().hint("shuffle_hash"), "doc", "left_semi").distinct(), scratch)
     grouped = repeated.join(copies, F.col("doc") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc"))
     return in_enough(scratch.keep(grouped.select("doc", "line", "leaf", "template", "group"), "grouped"), "group").groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
@@ -112,7 +116,7 @@ def drop_recurring_lines(df: DataFrame, key: str, text: str, report: str | None
     drops = recurring_lines(df, text, **options).select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines"))
     # Null texts have nothing to drop; their keys spread them.
     own = F.when(F.col(text).isNull(), F.xxhash64(key)).otherwise(F.xxhash64(text))
-    marked = df.withColumn("_own", own).join(drops, (F.col("_own") == F.col("_doc")) & F.col(text).isNotNull(), "left")
+    marked = df.withColumn("_own", own).join(drops.hint("shuffle_hash"), (F.col("_own") == F.col("_doc")) & F.col(text).isNotNull(), "left")
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
     out = marked.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept))
     if report:
