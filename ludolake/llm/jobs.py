@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.llm.byte_bpe import encode_and_decode
+from ludolake.llm.contamination import find_passages
 from ludolake.llm.licenses import scan_licenses
 from ludolake.llm.line_templates import drop_recurring_lines
 from ludolake.llm.nearest import nearest_neighbours
@@ -16,6 +17,7 @@ from ludolake.llm.tables import read_table, read_tokenizer
 from ludolake.llm.token_counts import count_tokens
 from ludolake.llm.toxicity import score_toxicity, train_toxicity
 from ludolake.llm.vector_duplicates import link_similar_vectors
+from ludolake.llm.whitening import whiten
 
 
 def held_out(key: str) -> Column:
@@ -90,3 +92,16 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links at a cosine of 0.95 or more, groups, and the one vector that stays of each."""
     linked = link_similar_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", cosine=0.95)
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands word for word in the benchmark, and in which of its items."""
+    found = find_passages(read_table(spark, folder, "documents"), "doc_id", "text", read_table(spark, folder, "benchmark"), "item_id", "text")
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen main components of every vector, each with unit variance over the distinct vectors."""
+    return whiten(read_table(spark, folder, "embeddings"), "vec_id", "embedding").withColumn("deviation", F.expr("try_cast(deviation AS long)"))

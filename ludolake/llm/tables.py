@@ -77,14 +77,19 @@ class Scratch:
             jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType) -> DataFrame:
-    """Apply ``function`` to each Arrow batch; batches are bounded in bytes, so long texts stay within memory."""
+def map_parts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """Apply ``function`` to the Arrow batches of each partition; batches are bounded in bytes, so long texts stay within memory."""
 
     # Workers look for this package where the driver found it, unless they have it installed.
     environment, home = df.sparkSession.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
     if home not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+    return df.mapInArrow(function, schema)
+
+
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType) -> DataFrame:
+    """Apply ``function`` to each Arrow batch (see :func:`map_parts`)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +97,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
             if out is not None and out.num_rows:
                 yield out
 
-    return df.mapInArrow(run, schema)
+    return map_parts(df, run, schema)
 
 
 def number_rows(df: DataFrame, group: str, part: str, order: str, name: str) -> DataFrame:
