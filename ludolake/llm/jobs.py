@@ -11,6 +11,7 @@ from ludolake.llm.licenses import scan_licenses
 from ludolake.llm.line_templates import drop_recurring_lines
 from ludolake.llm.nearest import nearest_neighbours
 from ludolake.llm.packing import pack_documents
+from ludolake.llm.phrases import mine_phrases
 from ludolake.llm.sharding import shard_records
 from ludolake.llm.simhash import group_near_duplicates
 from ludolake.llm.tables import read_table, read_tokenizer
@@ -105,3 +106,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The sixteen main components of every vector, each with unit variance over the distinct vectors."""
     return whiten(read_table(spark, folder, "embeddings"), "vec_id", "embedding").withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def characteristic_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most beyond chance."""
+    return mine_phrases(read_table(spark, folder, "documents"), "text", "lang", least=100, longest=5, top=2000)
