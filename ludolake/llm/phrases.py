@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ludolake.llm.tables import Scratch, map_batches
+from ludolake.llm.tables import Scratch, map_parts
 
 #: Bits of the table of proposals, and bytes of text that are counted at once.
-BITS, SLICE = 1 << 27, 1 << 24
+BITS, SLICE = 1 << 27, 1 << 23
 #: Share of documents in the sample, and part of the expected count from which a phrase is proposed.
 SAMPLE, LOWERED = 1 / 8, 0.35
 #: Lower-cases A-Z; punctuation and line ends (10) end a piece, blanks and tabs (32) a word.
@@ -53,7 +53,7 @@ def read_words(signs: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     inside = (signs != 32) & (signs != 10)
     starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
     # With the signs between them taken out, words lie end to end.
-    offsets = np.append((np.cumsum(inside) - 1)[starts], inside.sum()).astype(np.int32)
+    offsets = np.append((np.cumsum(inside, dtype=np.int32) - 1)[starts], np.int32(inside.sum()))
     words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(signs[inside])]).dictionary_encode()
     piece = np.searchsorted(np.flatnonzero(signs == 10), starts)
     return words.dictionary, words.indices.to_numpy().astype(np.int64), np.searchsorted(piece, piece, "right") - np.arange(len(starts)) - 1
@@ -109,22 +109,24 @@ def count_phrases(signs: np.ndarray, seed: int, longest: int, now: Proposals, be
         yield length, phrases.take(pa.array(new)), hashes[first[new]], np.bincount(group[live], minlength=len(first))[new]
 
 
+def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language, one after the other."""
+    for lang in batch.column(0).unique():
+        yield lang.as_py(), b"\n".join(batch.column(1).filter(pc.equal(batch.column(0), lang)).cast(pa.binary()).to_pylist())
+
+
 def phrase_counts(df: DataFrame, longest: int, now: Proposals, before: Proposals | None = None) -> DataFrame:
     """Counts over all rows of ``df`` (``lang``, ``text``); see :func:`count_phrases`."""
     shared = df.sparkSession.sparkContext.broadcast((now, before))
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out = []
-        for lang in batch.column(0).unique():
-            texts = batch.column(1).filter(pc.equal(batch.column(0), lang)).cast(pa.binary())
-            for signs in pieces(b"\n".join(texts.to_pylist())):
-                for length, phrases, hashes, counts in count_phrases(signs, xxhash.xxh32_intdigest(lang.as_py()), longest, *shared.value):
-                    n = len(phrases)
-                    out.append(pa.record_batch([pa.repeat(lang, n), pa.array(np.full(n, length, np.int32)), phrases.cast(pa.string()),
-                                                pa.array(hashes.view(np.int64)), pa.array(counts)], ["lang", "length", "phrase", "hash", "count"]))
-        return pa.Table.from_batches(out).combine_chunks().to_batches()[0] if sum(map(len, out)) else None
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, signs in ((lang, signs) for batch in batches for lang, text in by_language(batch) for signs in pieces(text)):
+            for length, phrases, hashes, counts in count_phrases(signs, xxhash.xxh32_intdigest(lang), longest, *shared.value):
+                n = len(phrases)
+                yield pa.record_batch([pa.repeat(lang, n), pa.array(np.full(n, length, np.int32)), phrases.cast(pa.string()),
+                                       pa.array(hashes.view(np.int64)), pa.array(counts)], ["lang", "length", "phrase", "hash", "count"])
 
-    return map_batches(df, count, COUNTS).groupBy("lang", "length", "phrase", "hash").agg(F.sum("count").alias("count"))
+    return map_parts(df, count, COUNTS).groupBy("lang", "length", "phrase", "hash").agg(F.sum("count").alias("count"))
 
 
 def propose(phrases: DataFrame, known: int, earlier: Proposals | None = None) -> Proposals:
@@ -142,7 +144,7 @@ def frequent_phrases(df: DataFrame, least: int, longest: int, scratch: Scratch)
     sample = scratch.keep(df.sample(SAMPLE, seed=1), "sample")
     bar = F.col("count") >= max(1, int(least * SAMPLE * LOWERED))
     proposals = Proposals(np.zeros(0, np.uint64), 0)
-    for known in (1, 2, longest):  # phrases of three words or more are few once their pairs are known
+    for known in (min(2, longest), longest):  # phrases of three words or more are few once their pairs are known
         proposed = scratch.keep(phrase_counts(sample, known, proposals).where(bar), f"proposed-{known}")
         proposals = propose(proposed, known)
     found, before, step = None, None, 0
