@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from ludolake.llm.tables import Scratch, map_parts
 
-#: Bits of the table of proposals, and bytes of text that are counted at once.
+#: Most bits of the table of proposals, which has one for each word of the sample, and bytes of text that are counted at once.
 BITS, SLICE = 1 << 27, 1 << 23
 #: Share of documents in the sample, and part of the expected count from which a phrase is proposed.
 SAMPLE, LOWERED = 1 / 8, 0.35
@@ -129,12 +129,12 @@ def phrase_counts(df: DataFrame, longest: int, now: Proposals, before: Proposals
     return map_parts(df, count, COUNTS).groupBy("lang", "length", "phrase", "hash").agg(F.sum("count").alias("count"))
 
 
-def propose(phrases: DataFrame, known: int, earlier: Proposals | None = None) -> Proposals:
-    """A table with the bits of ``phrases`` and of ``earlier`` proposals; at most BITS / 64 numbers reach the driver."""
-    place = F.col("hash").bitwiseAND(F.lit(BITS - 1))
-    rows = (phrases.select(place.alias("place")).groupBy(F.expr("place div 64").alias("row"))
+def propose(phrases: DataFrame, earlier: Proposals, known: int) -> Proposals:
+    """The earlier proposals and the bits of ``phrases``; the driver gets no more numbers than the table has."""
+    size = 64 * len(earlier.bits)  # a power of two
+    rows = (phrases.select(F.col("hash").bitwiseAND(F.lit(size - 1)).alias("place")).groupBy(F.expr("place div 64").alias("row"))
             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place % 64 AS INT))")).alias("bits")).toArrow())
-    bits = np.zeros(BITS // 64, np.uint64) if earlier is None else earlier.bits.copy()
+    bits = earlier.bits.copy()
     bits[rows["row"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
     return Proposals(bits, known)
 
@@ -142,18 +142,21 @@ def propose(phrases: DataFrame, known: int, earlier: Proposals | None = None) ->
 def frequent_phrases(df: DataFrame, least: int, longest: int, scratch: Scratch) -> DataFrame:
     """All phrases of up to ``longest`` words with ``least`` places or more, with exact counts; length 0 counts all words."""
     sample = scratch.keep(df.sample(SAMPLE, seed=1), "sample")
-    bar = F.col("count") >= max(1, int(least * SAMPLE * LOWERED))
+    bar = (F.col("count") >= max(1, int(least * SAMPLE * LOWERED))) | (F.col("length") == 0)
     proposals = Proposals(np.zeros(0, np.uint64), 0)
     for known in (min(2, longest), longest):  # phrases of three words or more are few once their pairs are known
         proposed = scratch.keep(phrase_counts(sample, known, proposals).where(bar), f"proposed-{known}")
-        proposals = propose(proposed, known)
+        if not proposals.known:
+            words = proposed.where("length = 0").agg(F.sum("count")).first()[0] or 0
+            proposals.bits = np.zeros(min(BITS, 1 << max(6, int(words).bit_length())) // 64, np.uint64)
+        proposals = propose(proposed.where("length > 0"), proposals, known)
     found, before, step = None, None, 0
     while True:
         step += 1
         counts = phrase_counts(df, longest, proposals, before).where((F.col("count") >= least) | (F.col("length") == 0))
         new = scratch.keep(counts, f"counts-{step}")
         found = new if found is None else found.unionByName(new)
-        before, proposals = proposals, propose(new.where(F.col("length").between(1, longest - 1)), longest, proposals)
+        before, proposals = proposals, propose(new.where(F.col("length").between(1, longest - 1)), proposals, longest)
         if (before.bits == proposals.bits).all():
             return found
 
