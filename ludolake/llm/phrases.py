@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from ludolake.llm.tables import Scratch, map_parts
 
 #: Most bits of the table of proposals, which has one for each word of the sample, and bytes of text that are counted at once.
-BITS, SLICE = 1 << 27, 1 << 23
+BITS, SLICE = 1 << 27, 1 << 22
 #: Share of documents in the sample, and part of the expected count from which a phrase is proposed.
 SAMPLE, LOWERED = 1 / 8, 0.35
 #: Lower-cases A-Z; punctuation and line ends (10) end a piece, blanks and tabs (32) a word.
@@ -126,7 +126,8 @@ def phrase_counts(df: DataFrame, longest: int, now: Proposals, before: Proposals
                 yield pa.record_batch([pa.repeat(lang, n), pa.array(np.full(n, length, np.int32)), phrases.cast(pa.string()),
                                        pa.array(hashes.view(np.int64)), pa.array(counts)], ["lang", "length", "phrase", "hash", "count"])
 
-    return map_parts(df, count, COUNTS).groupBy("lang", "length", "phrase", "hash").agg(F.sum("count").alias("count"))
+    # Each task has counted its own phrases, most of which are rare: summing them again before the shuffle would only fill memory.
+    return map_parts(df, count, COUNTS).repartition("phrase").groupBy("lang", "length", "phrase", "hash").agg(F.sum("count").alias("count"))
 
 
 def propose(phrases: DataFrame, earlier: Proposals, known: int) -> Proposals:
