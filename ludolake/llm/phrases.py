@@ -4,10 +4,13 @@ As in Toivonen's method, phrases that are frequent in a sample, at a lowered
 bar, are proposed.  A pass over all documents counts the proposals and their
 border: phrases that aren't proposed though both phrases one word shorter in
 them are.  If a phrase of the border turns out frequent, phrases around it may
-have been missed; further passes count those until nothing new is frequent.
-Then every frequent phrase has been counted exactly, whatever the sample was.
+have been missed; a further pass counts these at all lengths, which closes the
+search.
 
-Proposals are passed to the tasks as a bit table of fixed size.  A phrase that
+These passes sum counts by the phrases' hashes, which take little room.  Two
+phrases with one hash can only make it look more frequent, so no frequent phrase
+is lost.  What is left is counted once more by its words, which is exact.
+Proposals are passed to the tasks as a bit table of bounded size; a phrase that
 shares its bit with a proposal is counted as well, which costs time only.
 """
 
@@ -27,12 +30,11 @@ from pyspark.sql.window import Window
 from ludolake.llm.tables import Scratch, map_parts
 
 #: Most bits of the table of proposals, which has one for each word of the sample, and bytes of text that are counted at once.
-BITS, SLICE = 1 << 27, 1 << 22
+BITS, SLICE = 1 << 27, 1 << 23
 #: Share of documents in the sample, and part of the expected count from which a phrase is proposed.
 SAMPLE, LOWERED = 1 / 8, 0.35
 #: Lower-cases A-Z; punctuation and line ends (10) end a piece, blanks and tabs (32) a word.
 SIGNS = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b in b" \t" else b for b in range(256))
-COUNTS = "lang string, length int, phrase string, hash long, count long"
 
 
 def pieces(text: bytes) -> Iterator[np.ndarray]:
@@ -73,28 +75,26 @@ class Proposals:
         return (self.bits[place >> np.uint64(6)] >> (place % np.uint64(64)) & np.uint64(1)).astype(bool)
 
 
-def count_phrases(signs: np.ndarray, seed: int, longest: int, now: Proposals, before: Proposals | None) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+def count_phrases(signs: np.ndarray, seed: int, longest: int, now: Proposals, before: Proposals | None = None) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
     """Per number of words: phrases with their hashes and counts.
 
     A phrase is counted if ``now`` allows both phrases one word shorter in it.
-    Those that ``before`` allowed as well have been counted and are left out.
-    Number 0 stands for the count of all words.
+    With ``before``, the proposals of an earlier pass, phrases which that pass
+    has counted are left out, and those it hasn't are taken for frequent.
     """
     words, ids, following = read_words(signs)
-    if before is None:
-        yield 0, pa.array([b""]), np.zeros(1, np.uint64), np.array([len(ids)])
     own = np.array([xxhash.xxh64_intdigest(w.as_py(), seed) for w in words], np.uint64)
     phrases, group, hashes = words, ids, own[ids]
     live, counted = np.ones(len(ids), bool), np.full(len(ids), before is not None)
     first = np.unique(ids, return_index=True)[1]
     for length in range(1, longest + 1):
         if length > 1:
-            allowed = live & now.may_be_frequent(hashes, length - 1)
-            allowed[:-1] &= allowed[1:]
-            if before is not None:
+            live &= now.may_be_frequent(hashes, length - 1) | (~counted if before else False)
+            if before:
                 counted &= before.may_be_frequent(hashes, length - 1)
                 counted[:-1] &= counted[1:]
-            live = allowed & (following >= length - 1)
+            live[:-1] &= live[1:]
+            live &= following >= length - 1
             at = np.flatnonzero(live)
             last = ids[at + length - 1]
             _, index, inverse = np.unique(group[at] * len(words) + last, return_index=True, return_inverse=True)
@@ -115,19 +115,37 @@ def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
         yield lang.as_py(), b"\n".join(batch.column(1).filter(pc.equal(batch.column(0), lang)).cast(pa.binary()).to_pylist())
 
 
-def phrase_counts(df: DataFrame, longest: int, now: Proposals, before: Proposals | None = None) -> DataFrame:
-    """Counts over all rows of ``df`` (``lang``, ``text``); see :func:`count_phrases`."""
-    shared = df.sparkSession.sparkContext.broadcast((now, before))
+def hashed_counts(df: DataFrame, longest: int, now: Proposals, before: Proposals | None = None) -> DataFrame:
+    """Counts by ``hash`` over all rows of ``df`` (``lang``, ``text``); see :func:`count_phrases`.
+
+    While proposals are still made, those lengths that ``now`` has judged are left out.
+    """
+    shared, judged = df.sparkSession.sparkContext.broadcast((now, before)), now.known if now.known < longest else 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, signs in ((lang, signs) for batch in batches for lang, text in by_language(batch) for signs in pieces(text)):
-            for length, phrases, hashes, counts in count_phrases(signs, xxhash.xxh32_intdigest(lang), longest, *shared.value):
-                n = len(phrases)
-                yield pa.record_batch([pa.repeat(lang, n), pa.array(np.full(n, length, np.int32)), phrases.cast(pa.string()),
-                                       pa.array(hashes.view(np.int64)), pa.array(counts)], ["lang", "length", "phrase", "hash", "count"])
+            for length, _, hashes, counts in count_phrases(signs, xxhash.xxh32_intdigest(lang), longest, *shared.value):
+                if length > judged:
+                    yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "count"])
 
     # Each task has counted its own phrases, most of which are rare: summing them again before the shuffle would only fill memory.
-    return map_parts(df, count, COUNTS).repartition("phrase").groupBy("lang", "length", "phrase", "hash").agg(F.sum("count").alias("count"))
+    return map_parts(df, count, "hash long, count long").repartition("hash").groupBy("hash").agg(F.sum("count").alias("count"))
+
+
+def exact_counts(df: DataFrame, longest: int, frequent: Proposals) -> DataFrame:
+    """Counts by ``lang``, ``length`` and ``phrase`` of what ``frequent`` allows; length 0 counts all words."""
+    shared = df.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, signs in ((lang, signs) for batch in batches for lang, text in by_language(batch) for signs in pieces(text)):
+            for length, phrases, hashes, counts in count_phrases(signs, xxhash.xxh32_intdigest(lang), longest, shared.value):
+                kept = pa.array(shared.value.may_be_frequent(hashes, length))
+                found = [(length, phrases.filter(kept).cast(pa.string()), pa.array(counts).filter(kept))]
+                for size, names, sums in [*found, *[(0, pa.array([""]), pa.array([counts.sum()]))] * (length == 1)]:
+                    yield pa.record_batch([pa.repeat(lang, len(names)), pa.array(np.full(len(names), size, np.int32)), names, sums],
+                                          ["lang", "length", "phrase", "count"])
+
+    return map_parts(df, count, "lang string, length int, phrase string, count long").groupBy("lang", "length", "phrase").agg(F.sum("count").alias("a"))
 
 
 def propose(phrases: DataFrame, earlier: Proposals, known: int) -> Proposals:
@@ -143,23 +161,20 @@ def propose(phrases: DataFrame, earlier: Proposals, known: int) -> Proposals:
 def frequent_phrases(df: DataFrame, least: int, longest: int, scratch: Scratch) -> DataFrame:
     """All phrases of up to ``longest`` words with ``least`` places or more, with exact counts; length 0 counts all words."""
     sample = scratch.keep(df.sample(SAMPLE, seed=1), "sample")
-    bar = (F.col("count") >= max(1, int(least * SAMPLE * LOWERED))) | (F.col("length") == 0)
-    proposals = Proposals(np.zeros(0, np.uint64), 0)
+    size = sample.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // 4  # a bit for each word or so
+    nothing = np.zeros(min(BITS, 1 << max(6, int(size).bit_length())) // 64, np.uint64)
+    proposals = Proposals(nothing, 0)
     for known in (min(2, longest), longest):  # phrases of three words or more are few once their pairs are known
-        proposed = scratch.keep(phrase_counts(sample, known, proposals).where(bar), f"proposed-{known}")
-        if not proposals.known:
-            words = proposed.where("length = 0").agg(F.sum("count")).first()[0] or 0
-            proposals.bits = np.zeros(min(BITS, 1 << max(6, int(words).bit_length())) // 64, np.uint64)
-        proposals = propose(proposed.where("length > 0"), proposals, known)
-    found, before, step = None, None, 0
-    while True:
-        step += 1
-        counts = phrase_counts(df, longest, proposals, before).where((F.col("count") >= least) | (F.col("length") == 0))
-        new = scratch.keep(counts, f"counts-{step}")
-        found = new if found is None else found.unionByName(new)
-        before, proposals = proposals, propose(new.where(F.col("length").between(1, longest - 1)), proposals, longest)
-        if (before.bits == proposals.bits).all():
-            return found
+        if known > proposals.known:
+            proposed = hashed_counts(sample, known, proposals).where(F.col("count") >= max(1, int(least * SAMPLE * LOWERED)))
+            proposals = propose(scratch.keep(proposed, f"proposed-{known}"), proposals, known)
+    found = scratch.keep(hashed_counts(df, longest, proposals).where(F.col("count") >= least), "found")
+    closed = propose(found, proposals, longest)
+    if (closed.bits != proposals.bits).any():
+        # What the first pass has not counted is taken for frequent, so this pass reaches all that was missed.
+        missed = hashed_counts(df, longest, closed, proposals).where(F.col("count") >= least)
+        found = found.unionByName(scratch.keep(missed, "missed"))
+    return exact_counts(df, longest, propose(found, Proposals(nothing, 0), longest)).where((F.col("a") >= least) | (F.col("length") == 0))
 
 
 def subphrases(phrase: Column, length: Column) -> Column:
@@ -186,7 +201,7 @@ def mine_phrases(df: DataFrame, text: str, lang: str, least: int = 100, longest:
     """
     scratch = Scratch(df.sparkSession, "phrases")
     rows = df.where(F.length(text) > 0).select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    found = scratch.keep(frequent_phrases(rows, least, longest, scratch).select("lang", "length", "phrase", F.col("count").alias("a")), "frequent")
+    found = scratch.keep(frequent_phrases(rows, least, longest, scratch), "frequent")
     known, several = found.where("length > 0").select("lang", "phrase", "a"), found.where("length > 1")
     inside = (found.where("length > 2").select("lang", "a", F.explode(subphrases(F.col("phrase"), F.col("length"))).alias("phrase"))
               .groupBy("lang", "phrase").agg(F.max("a").alias("a")))  # as frequent as the phrase itself: never without the longer one
@@ -201,5 +216,5 @@ def mine_phrases(df: DataFrame, text: str, lang: str, least: int = 100, longest:
     best = (scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
