@@ -14,6 +14,8 @@ where they have no structure, no order can tell near from far and most are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ludolake.llm.tables import Scratch, map_batches
-from ludolake.llm.vectors import as_matrix, pack_vectors
+from ludolake.llm.vectors import as_matrix, pack_vectors, vector_lengths
 
 #: Rows of a block, queries compared at once with it, and window rows on either side of a query.
 BLOCK, QUERIES, WINDOW = 2048, 512, 400
@@ -77,11 +79,19 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, is_query: Column, k
     """The ``k`` nearest rows of every query (``is_query``: a condition on the column ``record``, the key): ``query_id``, ``rank`` from 1, the key and ``score``, the Euclidean distance.
 
     Ties go to the smaller key.  Keys are whole numbers; rows with a null key or
-    an unusable vector (see :func:`~ludolake.llm.vectors.pack_vectors`) take no
-    part.  With fewer candidates than ``k``, all are returned.
+    an unusable vector (see :func:`~ludolake.llm.vectors.usable`) take no part,
+    and vectors are compared with those of their own length.  A repeated row
+    counts once; of several vectors with one key, the nearest counts.  With fewer
+    candidates than ``k``, all are returned; an empty table gives no rows.
     """
+    known = df.where(F.col(key).isNotNull())
+    return reduce(DataFrame.unionByName, [_neighbours(known, key, vector, n, is_query, k, curves, dims) for n in vector_lengths(known, vector)])
+
+
+def _neighbours(df: DataFrame, key: str, vector: str, n: int, is_query: Column, k: int, curves: int, dims: int) -> DataFrame:
     scratch = Scratch(df.sparkSession, "nearest")
-    packed, dtype, n = pack_vectors(df.where(F.col(key).isNotNull()), key, vector)
+    packed, dtype = pack_vectors(df, key, vector, n)
+    packed = packed.distinct()
     # Of equal vectors, only the first k + 1 can be among anyone's k nearest; queries stay.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("record"))
     rows = scratch.keep(packed.withColumn("query", F.coalesce(is_query, F.lit(False))), "rows")
@@ -119,7 +129,11 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, is_query: Column, k
     pairs = "query_id long, other long, score double"
     columns = ["record", "vector", "candidate", "query"]
     ranked = Window.partitionBy("query_id").orderBy("score", "other")
-    windows = map_batches(placed.select(*columns), search, pairs).distinct().withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+
+    def nearest_of(found: DataFrame) -> DataFrame:
+        return found.groupBy("query_id", "other").agg(F.min("score").alias("score"))
+
+    windows = nearest_of(map_batches(placed.select(*columns), search, pairs)).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
     windows = scratch.keep(windows, "windows")
     reach = windows.where(F.col("rank") == k).select(F.col("query_id").alias("record"), F.col("score").alias("within"))
 
@@ -155,6 +169,6 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, is_query: Column, k
 
     # The stated queries against all rows: a row here is a block of vectors.
     checked = map_batches(blocks.crossJoin(asked), check, pairs)
-    return (checked.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    return (nearest_of(checked).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("other").alias(key), "score"))
 

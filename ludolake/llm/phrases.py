@@ -211,7 +211,7 @@ def mine_phrases(df: DataFrame, text: str, lang: str, least: int = 100, longest:
     wide = "CAST({} AS DECIMAL(19, 0))"
     scored = (cuts.join(known.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"])
               .join(known.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"])
-              .join(found.where("length = 0").select("lang", F.col("a").alias("n")), "lang")
+              .join(F.broadcast(found.where("length = 0").select("lang", F.col("a").alias("n"))), "lang")  # a row for each language
               .withColumn("score", F.expr(f"1000 * {wide.format('a')} * {wide.format('n')} div ({wide.format('l')} * {wide.format('r')})")))
     best = (scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))

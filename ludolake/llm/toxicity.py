@@ -80,8 +80,12 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
 def _share(rows: DataFrame, key: str, most: int, name: str) -> DataFrame:
     """About ``most`` rows at most, chosen by a hash of the key; all of them where there are fewer."""
     n = rows.count()
-    part = F.pmod(F.xxhash64(F.col(key), F.lit(name)), F.lit(1_000_000))
-    return rows if n <= most else rows.where(part < int(1_000_000 * most / n))
+    return rows if n <= most else rows.where(F.xxhash64(F.col(key), F.lit(name)) < hash_below(most / n))
+
+
+def hash_below(share: float) -> int:
+    """The number that this share of all 64-bit hashes lies below, however small the share."""
+    return int(share * 2.0**64) - 2**63
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str, learn_from: Column,

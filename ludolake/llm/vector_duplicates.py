@@ -11,6 +11,7 @@ times over, so that nearly all true pairs share a bucket.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from ludolake.llm.components import smallest_reachable
 from ludolake.llm.simhash import join_roots
 from ludolake.llm.tables import Scratch, map_batches
-from ludolake.llm.vectors import as_matrix, pack_vectors
+from ludolake.llm.vectors import as_matrix, pack_vectors, usable, vector_lengths
 
 #: Vectors of a bucket compared in one piece, rows of it at a time, and how many a bucket holds on average.
 CUT, ROWS, BUCKET = 2048, 256, 64
@@ -43,11 +44,19 @@ def link_similar_vectors(df: DataFrame, key: str, vector: str, cosine: float = 0
     """Per row: the key, ``n_links`` (other rows at ``cosine`` or more) and ``component_id`` (smallest key reachable by links).
 
     A pair exactly at ``cosine`` is found with a probability of about ``recall``,
-    closer ones more surely; nothing below is linked.  Rows whose vector is null,
-    zero or not finite have no links and their own key as component.
+    closer ones more surely; nothing below is linked.  Vectors are compared with
+    those of their own length.  Rows whose key or vector is null, or whose vector
+    is zero or not finite, have no links and their own key as component.  Repeated
+    rows link like others; an empty table gives no rows.
     """
+    known, fit = df.where(F.col(key).isNotNull()), F.col(key).isNotNull() & usable(vector)
+    rest = df.where(~fit).select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).alias("component_id"))
+    return reduce(DataFrame.unionByName, [*(_linked(known, key, vector, n, cosine, recall) for n in vector_lengths(known, vector)), rest])
+
+
+def _linked(df: DataFrame, key: str, vector: str, n: int, cosine: float, recall: float) -> DataFrame:
     scratch = Scratch(df.sparkSession, "vectors")
-    packed, dtype, n = pack_vectors(df.where(F.col(key).isNotNull()), key, vector)
+    packed, dtype = pack_vectors(df, key, vector, n)
     packed = scratch.keep(packed, "packed")
     # Equal vectors are compared once and weigh as many links as they have rows.
     distinct = scratch.keep(packed.groupBy("vector").agg(F.min("record").cast("long").alias("record"), F.count("*").alias("copies")), "distinct")
@@ -120,7 +129,4 @@ def link_similar_vectors(df: DataFrame, key: str, vector: str, cosine: float = 0
     groups = (distinct.join(links, "record", "left").join(reached, F.col("record") == F.col("node"), "left")
               .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "record").alias("component_id")))
     linked = packed.join(groups, "vector").select(F.col("record").alias(key), "n_links", "component_id")
-    kind = df.schema[key].dataType
-    rest = df.select(key).join(packed.select(F.col("record").alias(key)).distinct(), key, "left_anti")
-    return (linked.withColumn("component_id", F.col("component_id").cast(kind))
-            .unionByName(rest.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).alias("component_id"))))
+    return linked.withColumn("component_id", F.col("component_id").cast(df.schema[key].dataType))

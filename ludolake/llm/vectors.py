@@ -4,30 +4,34 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.llm.tables import map_batches
 
 
-def pack_vectors(df: DataFrame, key: str, vector: str) -> tuple[DataFrame, np.dtype, int]:
-    """Rows ``record`` (the key) and ``vector`` (bytes), with the numbers' type and how many a vector has.
+def usable(vector: str) -> Column:
+    """Whether a vector is neither null nor zero and has finite numbers only."""
+    values = F.col(vector)
+    return F.coalesce(values.isNotNull() & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+                      & F.exists(values, lambda x: x != 0), F.lit(False))
+
+
+def vector_lengths(df: DataFrame, vector: str) -> list[int]:
+    """The lengths that usable vectors of the table have; 1 for a table without any."""
+    return sorted(r["n"] for r in df.where(usable(vector)).select(F.size(vector).alias("n")).distinct().collect()) or [1]
 
-    Left out are null and zero vectors, those with null or non-finite numbers,
-    and those whose length is not the table's most frequent one.
-    """
+
+def pack_vectors(df: DataFrame, key: str, vector: str, n: int) -> tuple[DataFrame, np.dtype]:
+    """Rows ``record`` (the key) and ``vector`` (bytes) for the usable vectors of ``n`` numbers, with the numbers' type."""
     dtype = np.dtype("<f4" if df.schema[vector].dataType.elementType.simpleString() == "float" else "<f8")
-    values = F.col(vector)
-    fit = df.where(values.isNotNull() & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-                   & F.exists(values, lambda x: x != 0)).select(F.col(key).alias("record"), values.alias("vector"))
-    usual = fit.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    n = usual["n"] if usual else 1
+    fit = df.where(usable(vector) & (F.size(vector) == n)).select(F.col(key).alias("record"), F.col(vector).alias("vector"))
 
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = batch.column(1).flatten().to_numpy().astype(dtype).reshape(-1, n) + dtype.type(0)  # one zero, not two
         return pa.record_batch([batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary())], ["record", "vector"])
 
-    return map_batches(fit.where(F.size("vector") == n), pack, f"record {df.schema[key].dataType.simpleString()}, vector binary"), dtype, n
+    return map_batches(fit, pack, f"record {df.schema[key].dataType.simpleString()}, vector binary"), dtype
 
 
 def as_matrix(vectors: pa.Array | list[bytes], dtype: np.dtype, n: int) -> np.ndarray:

@@ -23,7 +23,7 @@ from ludolake.llm.sharding import shard_records
 from ludolake.llm.simhash import group_near_duplicates, keep_one_of_each, near_roots
 from ludolake.llm.tables import read_tokenizer
 from ludolake.llm.token_counts import SPLIT, count_tokens
-from ludolake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from ludolake.llm.toxicity import drop_toxic, hash_below, score_toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, n long, component_id string, hash int"
 
@@ -247,3 +247,8 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     assert kept.columns == docs.columns and kept.count() == docs.count() and drop_toxic(empty, "text", model).count() == 0
     unlabelled = train_toxicity(empty, labels.limit(0), "doc_id", "text", "toxic", F.lit(True))
     assert all(0 <= r.score < 0.5 for r in score_toxicity(docs, "doc_id", "text", unlabelled).collect())
+
+
+def test_a_bounded_sample_of_a_huge_table_is_not_empty():
+    assert 0 < hash_below(10_000 / 50e9) + 2**63 < 2**64 / 4e6
+    assert hash_below(0.5) == 0

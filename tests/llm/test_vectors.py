@@ -48,6 +48,18 @@ def test_neighbours_equal_all_pairs(spark, vectors, table):
     assert nearest_neighbours(table.limit(0), "vec_id", "embedding", F.lit(True)).count() == 0
 
 
+def test_repeated_rows_and_mixed_lengths(spark):
+    """The same row twice, an id with a usable and a zero vector, and a pair of a rarer length."""
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [5.0, 5.0, 5.0]), (4, [5.0, 5.0, 5.0]), (5, [0.0, 1.0]), (5, [0.0, 0.0]), (None, [1.0, 0.0])]
+    table = spark.createDataFrame([(i, v, 1, 2) for i, v in rows], SCHEMA)
+    found = nearest_neighbours(table, "vec_id", "embedding", F.col("record") % 3 == 0).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(0, 1, 1), (0, 2, 2), (0, 3, 5), (3, 1, 4)]
+    linked = link_similar_vectors(table, "vec_id", "embedding").collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in linked if r.vec_id is not None) == [
+        (0, 2, 0), (0, 2, 0), (1, 2, 0), (2, 1, 2), (3, 1, 3), (4, 1, 3), (5, 0, 5), (5, 1, 2)]
+    assert len(linked) == len(rows)
+
+
 def test_neighbouring_places_on_the_curve_are_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = hilbert_keys(cells, 3)
