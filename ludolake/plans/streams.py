@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.operators.asof import newest_before
 from ludolake.operators.dedup import dense_rank_ids, distinct_rows
 from ludolake.operators.ranking import top_k_per_group
 from ludolake.plans import model
 from ludolake.plans.zone import Lake
+from ludolake.sources.payloads import app_detail_routes
 
 #: Streams kept for the most watched game of a poll, and for each of the next ranks.
 TOP_GAME_STREAMS = 100
@@ -144,3 +146,15 @@ def streamers_to_approach(spark: SparkSession, lake_dir: str, k: int = 10) -> Da
     """For each game, the streamers with the largest audience in its genre who have not streamed it yet."""
     lake = Lake.of(spark, lake_dir)
     return streamers_to_approach_frame(lake.raw("stream_polls"), model.build_games(spark, lake_dir), lake.scratch, k)
+
+
+def streams_with_details_then(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every stream observation with what the store said about its game then: the newest successful response before the poll."""
+    lake = Lake.of(spark, lake_dir)
+    data = F.col("data")
+    known = app_detail_routes(lake.raw("api_payloads")).where((F.col("status") == "success") & F.col("app_id").isNotNull()).select(
+        F.col("app_id").alias("steam_app_id"), "payload_id", "requested_at", data["is_free"].alias("is_free"),
+        data["price_overview"]["initial"].alias("price_initial"), data["price_overview"]["final"].alias("price_final"),
+        data["price_overview"]["discount_percent"].alias("discount_percent"))
+    streams = model.build_streamed_games(spark, lake_dir).select("ingest_seq", "steam_app_id", "snapshot_ts", "viewer_count")
+    return newest_before(streams, known, "steam_app_id", "snapshot_ts", "requested_at", "payload_id")

@@ -23,18 +23,12 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_frame(games: DataFrame, links: DataFrame, developers: DataFrame, streams: DataFrame,
-               media: DataFrame, faithful: bool = False, materialize=None) -> DataFrame:
-    """Games left-joined to developer links, the dimension, stream rows and the first media link.
+def game_side_frame(games: DataFrame, links: DataFrame, developers: DataFrame, media: DataFrame, faithful: bool = False) -> DataFrame:
+    """Games left-joined to developer links, the dimension and the first media link: all of the fact table but the streams.
 
     ``faithful=True`` reproduces the legacy join through the stored
     back-references: a game's smallest link id against each studio's smallest
     link id, so a studio with several games is named on only one of them.
-
-    The small side (games x links x dimension x media link) is assembled first.
-    The stream fan-out is an inner join plus an anti-join for games without
-    streams, so AQE may split the hot game's stream partition on either side
-    (an outer join would pin the skewed side).
     """
     g = games.select(
         "steam_app_id", "title", "release_date", "genre1", "genre2", "tag1", "tag2", "tag3", "is_free",
@@ -52,6 +46,18 @@ def fact_frame(games: DataFrame, links: DataFrame, developers: DataFrame, stream
         side = (g.join(links.select("steam_app_id", "developer_id"), "steam_app_id", "left")
                 .join(dim, "developer_id", "left")
                 .join(first_media, "steam_app_id", "left"))
+    return side
+
+
+def fact_frame(games: DataFrame, links: DataFrame, developers: DataFrame, streams: DataFrame,
+               media: DataFrame, faithful: bool = False, materialize=None) -> DataFrame:
+    """The game side (see :func:`game_side_frame`) with one row for each stream observation, or one without any.
+
+    The stream fan-out is an inner join plus an anti-join for games without
+    streams, so AQE may split the hot game's stream partition on either side
+    (an outer join would pin the skewed side).
+    """
+    side = game_side_frame(games, links, developers, media, faithful)
     if materialize is not None:
         # Both branches of the stream fan-out read the game side; build it once.
         side = materialize(side, "fact_game_side")
@@ -74,6 +80,13 @@ VIEW_NAMES = [
 
 def build_fact_sheet(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Publish the warehouse fact table (a full refresh) and register the reporting views."""
+    fact = fact_table(spark, lake_dir)
+    register_views(fact)
+    return fact
+
+
+def fact_table(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The published fact table, built on first use."""
     lake = Lake.of(spark, lake_dir)
 
     def build() -> DataFrame:
@@ -82,9 +95,7 @@ def build_fact_sheet(spark: SparkSession, lake_dir: str) -> DataFrame:
             model.build_developer_dimension(spark, lake_dir), model.build_streamed_games(spark, lake_dir),
             model.build_has_same_genre(spark, lake_dir), materialize=lake.scratch)
 
-    fact = lake.table("fact_sheet", build)
-    register_views(fact)
-    return fact
+    return lake.table("fact_sheet", build)
 
 
 def register_views(fact: DataFrame) -> None:
@@ -225,7 +236,7 @@ VIEWS = [
 
 def _over_fact(view):
     def job(spark: SparkSession, lake_dir: str) -> DataFrame:
-        return view(build_fact_sheet(spark, lake_dir))
+        return view(fact_table(spark, lake_dir))
     job.__name__ = view.__name__
     job.__doc__ = view.__doc__
     return job

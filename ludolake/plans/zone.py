@@ -19,12 +19,21 @@ from ludolake.session import warehouse_dir
 from ludolake.sources.tables import read_raw
 
 
+def landed_files(spark: SparkSession, folder: str) -> dict[str, list[int]]:
+    """Path, size and time of every data file below a folder, however deep."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found, files = {}, system.listFiles(path, True) if system.exists(path) else None
+    while files and files.hasNext():
+        file = files.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            found[file.getPath().toString()] = [file.getLen(), file.getModificationTime()]
+    return found
+
+
 def _landed_files(spark: SparkSession, lake_dir: str) -> int:
     """A number that changes when files of the lake folder land, change or go."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(lake_dir)
-    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = system.listStatus(folder) if system.exists(folder) else []
-    return hash(tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found)))
+    return hash(tuple(sorted((path, *state) for path, state in landed_files(spark, lake_dir).items())))
 
 
 class Lake:
