@@ -23,15 +23,22 @@ FIELD = "<*>"
 ALIKE, BANDS, BAND = 0.8, 10, 3
 
 
-def _masked(line: Column) -> Column:
-    trimmed = F.trim(line)
-    return F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)).otherwise(trimmed)
+#: The last bits of a leaf hold the line's number of words, up to this one.
+MOST = 255
 
 
-def _leaf(masked: Column, depth: int, long_line: int) -> Column:
-    """Place in the tree: number of words, then the leading words; odd for lines of ``long_line`` words or more."""
-    blanks = F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit("")))
-    return F.xxhash64(blanks, F.substring_index(masked, " ", depth)).bitwiseAND(F.lit(-2)).bitwiseOR((blanks + 1 >= long_line).cast("long"))
+def _parsed(text: Column, depth: int, least_words: int) -> Column:
+    """Per line: ``words``, with fields masked, and ``leaf``, its place in the tree; null for lines of fewer than ``least_words`` words.
+
+    The leaf follows from the number of words and the leading ones.  Each step is a
+    transformation of its own, so that it is evaluated once for a line.
+    """
+    trimmed = F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(" \t\r\f\v")))
+    masked = F.transform(trimmed, lambda line: F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)).otherwise(line))
+    counted = F.transform(masked, lambda line: F.struct(line.alias("words"), (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("n")))
+    return F.transform(counted, lambda line: F.when((line["n"] >= least_words) & (line["words"] != ""), F.struct(
+        line["words"].alias("words"), F.xxhash64(line["n"], F.substring_index(line["words"], " ", depth)).bitwiseAND(F.lit(~MOST))
+        .bitwiseOR(F.least(line["n"], F.lit(MOST)).cast("long")).alias("leaf"))))
 
 
 def near_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -61,26 +68,30 @@ def near_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def recurring_lines(df: DataFrame, text: str, least_documents: int = 5, depth: int = 5, least_fixed: float = 0.5,
-                    long_line: int = 50, least_for_long: int = 2) -> DataFrame:
+                    least_words: int = 3, long_line: int = 50, least_for_long: int = 2) -> DataFrame:
     """Lines to drop: ``doc`` (a hash of the text) and ``lines``, their places in the text from 0.
 
     A template counts if at least ``least_fixed`` of its words, and one at least,
-    are fixed, and it occurs in at least ``least_documents`` documents.  Words with
+    are fixed, and it occurs in at least ``least_documents`` documents.  Short lines
+    recur by chance, the more so in a large corpus: a line of n words must also be
+    in more than one of 10^n documents, and lines of fewer than ``least_words``
+    words, such as a closing bracket, always stay, like blank lines.  Words with
     digits are never fixed, since rows of numbers are data.  Lines of ``long_line``
     words or more do not recur by chance, so ``least_for_long`` documents are enough.
     Copies and near-copies of a document repeat its lines, which does not make
     them boilerplate: each group of them counts as one document.
     """
-    enough = F.col("count") >= F.when(F.col("leaf").bitwiseAND(F.lit(1)) == 1, least_for_long).otherwise(least_documents)
-    scratch = Scratch(df.sparkSession, "lines")
+    scratch, n = Scratch(df.sparkSession, "lines"), F.col("leaf").bitwiseAND(F.lit(MOST))
+    by_chance = F.lit(float(df.count())) * F.pow(F.lit(10.0), -n)
+    enough = F.when(n >= long_line, F.col("count") >= least_for_long).otherwise((F.col("count") >= least_documents) & (F.col("count") > by_chance))
     rows = df.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
     # Each document counts once for a leaf, so counts combine before the shuffle.
-    leaves = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.when(F.trim(line) != "", _leaf(_masked(line), depth, long_line))))
+    leaves = F.array_distinct(_parsed(F.col("text"), depth, least_words)["leaf"])
     frequent = scratch.keep(rows.select("doc", F.explode(leaves).alias("leaf")).where("leaf is not null")
                             .groupBy("leaf").agg(F.count("*").alias("count"), F.min("doc").alias("first"), F.max("doc").alias("last"))
                             .where(enough & (F.col("first") != F.col("last"))).select("leaf"), "leaves")
-    lines = (rows.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-             .withColumn("words", _masked(F.col("words"))).where("words <> ''").withColumn("leaf", _leaf(F.col("words"), depth, long_line)))
+    lines = (rows.select("doc", F.posexplode(_parsed(F.col("text"), depth, least_words)).alias("line", "parsed")).where("parsed IS NOT NULL")
+             .select("doc", "line", "parsed.words", "parsed.leaf"))
     # From here on, equal texts are one.  The smaller side of a join with texts is hashed, which spares sorting them.
     known = scratch.keep(lines.join(frequent.hint("shuffle_hash"), "leaf").distinct().withColumn("words", F.split("words", " ")), "known")
 
@@ -110,15 +121,16 @@ def drop_recurring_lines(df: DataFrame, key: str, text: str, report: str | None
     """The same rows and columns, with recurring lines taken out of the text.
 
     Rows with a null text stay as they are, and rows with a null key and repeated
-    rows are treated like others.  Options are those of :func:`recurring_lines`;
-    ``report`` names a column for the number of dropped lines.
+    rows are treated like others; an empty table stays empty.  Options are those of
+    :func:`recurring_lines`; ``report`` names a column for the number of dropped lines.
     """
-    drops = recurring_lines(df, text, **options).select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines"))
+    drops = recurring_lines(df, text, **options)
     # Null texts have nothing to drop; their keys spread them.
     own = F.when(F.col(text).isNull(), F.xxhash64(key)).otherwise(F.xxhash64(text))
-    marked = df.withColumn("_own", own).join(drops.hint("shuffle_hash"), (F.col("_own") == F.col("_doc")) & F.col(text).isNotNull(), "left")
-    kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    out = marked.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept))
-    if report:
-        out = out.withColumn(report, F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")))
-    return out.select(*df.columns, *[report] * bool(report))
+    # The row travels as one struct, so its columns may have any names.
+    marked = df.select(own.alias("own"), F.struct(*df.columns).alias("row")).join(
+        drops.hint("shuffle_hash"), (F.col("own") == F.col("doc")) & F.col("row")[text].isNotNull(), "left")
+    kept = F.array_join(F.filter(F.split(F.col("row")[text], "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    cleaned = F.when(F.col("lines").isNull(), F.col("row")[text]).otherwise(kept)
+    dropped = [F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias(report)] if report else []
+    return marked.select(*[(cleaned if c == text else F.col("row")[c]).alias(c) for c in df.columns], *dropped)

@@ -186,8 +186,8 @@ def keep_one_of_each(df: DataFrame, key: str, text: str, shingle: int = 3, radiu
     A null key sorts first.  Rows with equal keys are told apart by their text,
     and of rows equal in both one stays.
     """
-    own = df.withColumn("_own", F.struct(F.col(key).alias("key"), F.xxhash64(key, text).alias("hash")))
-    grouped = group_near_duplicates(own.select("_own", F.col(text).alias("_text")), "_own", "_text", shingle, radius)
-    first = grouped.where(F.col("_own") == F.col("component_id")).select("_own").distinct()
-    copy = F.row_number().over(Window.partitionBy("_own").orderBy(F.lit(1)))
-    return own.join(first, "_own").withColumn("_copy", copy).where("_copy = 1").select(*df.columns)
+    own = df.select(F.struct(F.col(key).alias("key"), F.xxhash64(key, text).alias("hash")).alias("own"), F.struct(*df.columns).alias("row"))
+    grouped = group_near_duplicates(own.select("own", F.col("row")[text].alias("text")), "own", "text", shingle, radius)
+    first = grouped.where(F.col("own") == F.col("component_id")).select("own").distinct()
+    copy = F.row_number().over(Window.partitionBy("own").orderBy(F.lit(1)))
+    return own.join(first, "own").withColumn("copy", copy).where("copy = 1").select(*[F.col("row")[c].alias(c) for c in df.columns])

@@ -252,3 +252,13 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
 def test_a_bounded_sample_of_a_huge_table_is_not_empty():
     assert 0 < hash_below(10_000 / 50e9) + 2**63 < 2**64 / 4e6
     assert hash_below(0.5) == 0
+
+
+def test_short_and_blank_lines_stay(spark):
+    """Code-like texts with Windows line ends, and columns with the names that the operators use themselves."""
+    rows = [(i, f"def unique_{'abcdefgh'[i]}() {{\r\n  \r\n  all rights reserved by the authors\r\n}}\r\n", 1, "x", 2, 3) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines int, row string, own int, doc int")
+    out = drop_recurring_lines(docs, "doc_id", "text")
+    assert out.columns == docs.columns
+    assert {r.doc_id: r.text for r in out.collect()} == {i: text.replace("  all rights reserved by the authors\r\n", "") for i, text, *_ in rows}
+    assert keep_one_of_each(docs, "doc_id", "text").columns == docs.columns
