@@ -21,7 +21,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that recur across them."""
-    return drop_recurring_lines(docs, "doc_id", "text").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    kept = drop_recurring_lines(docs, "doc_id", "text")
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
