@@ -49,7 +49,8 @@ def near_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
     texts into buckets; within a bucket, each text is compared with the smallest.
     """
     words = F.split(F.trim("text"), r"\s+")
-    pairs = F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.hash(a, b)))
+    # Inside an array the words are a variable, so a text is split once.
+    pairs = F.array_distinct(F.transform(F.array(words), lambda w: F.transform(w, lambda word, i: F.hash(word, F.get(w, i + 1))))[0])
     texts = scratch.keep(texts.select("doc", pairs.alias("pairs")), "pairs")
     draw = random.Random(3)
     least = [F.min(F.col("pair").bitwiseXOR(F.lit(draw.getrandbits(31)))).alias(f"m{i}") for i in range(BANDS * BAND)]
