@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ludolake.operators.dedup import dense_rank_ids
+
 
 def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
     """Total order with PostgreSQL's null placement: nulls last ascending, first descending."""
@@ -43,3 +45,10 @@ def distinct_values(df: DataFrame, expr, alias: str = "value") -> DataFrame:
     """The sorted domain of a column or expression, nulls last."""
     c = F.col(expr) if isinstance(expr, str) else expr
     return df.select(c.alias(alias)).distinct().orderBy(F.col(alias).asc_nulls_last())
+
+
+def places_in_group(df: DataFrame, group: str, order: list[str], name: str, materialize) -> DataFrame:
+    """Place of each row within its group, from 1; the rows of a large group stay spread over tasks."""
+    ranked = dense_rank_ids(df, [group, *order], name, materialize)
+    first = ranked.groupBy(group).agg(F.min(name).alias("__first"))
+    return ranked.join(first, group).withColumn(name, F.col(name) - F.col("__first") + 1).drop("__first")

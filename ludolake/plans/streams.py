@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.operators.asof import newest_before
-from ludolake.operators.dedup import dense_rank_ids, distinct_rows
-from ludolake.operators.ranking import top_k_per_group
+from ludolake.operators.dedup import distinct_rows
+from ludolake.operators.ranking import places_in_group, top_k_per_group
 from ludolake.plans import model
 from ludolake.plans.zone import Lake
 from ludolake.sources.payloads import app_detail_routes
@@ -121,11 +121,11 @@ def streamers_to_approach_frame(polls: DataFrame, games: DataFrame, materialize,
         F.sum("viewers").alias("reach"), F.min("user_name").alias("user_name")), "streamers_of_games")
 
     reach = per_game.groupBy("genre1", "user_id").agg(F.sum("reach").alias("reach"), F.min("user_name").alias("user_name"))
-    ranked = _places(reach.withColumn("least", -F.col("reach")), "genre1", ["least", "user_id"], "place", materialize)
+    ranked = places_in_group(reach.withColumn("least", -F.col("reach")), "genre1", ["least", "user_id"], "place", materialize)
     ranked = materialize(ranked.select("genre1", "place", "user_id", "user_name", "reach"), "genre_ranking")
 
     own = per_game.select("steam_app_id", "genre1", "user_id").join(ranked.select("genre1", "user_id", "place"), ["genre1", "user_id"])
-    own = _places(own.select("steam_app_id", "place"), "steam_app_id", ["place"], "gap", materialize)
+    own = places_in_group(own.select("steam_app_id", "place"), "steam_app_id", ["place"], "gap", materialize)
     candidates_before = F.col("place") - F.col("gap")
     gaps = own.filter(candidates_before < k).groupBy("steam_app_id").agg(
         *[F.count_if(candidates_before < n).alias(f"gaps{n}") for n in range(1, k + 1)])
@@ -135,13 +135,6 @@ def streamers_to_approach_frame(polls: DataFrame, games: DataFrame, materialize,
         "steam_app_id", "rank", "user_id", "user_name", "reach")
 
 
-def _places(df: DataFrame, group: str, order: list[str], name: str, materialize) -> DataFrame:
-    """Place of each row within its group, from 1; the rows of a large group stay spread over tasks."""
-    ranked = dense_rank_ids(df, [group, *order], name, materialize)
-    first = ranked.groupBy(group).agg(F.min(name).alias("__first"))
-    return ranked.join(first, group).withColumn(name, F.col(name) - F.col("__first") + 1).drop("__first")
-
-
 def streamers_to_approach(spark: SparkSession, lake_dir: str, k: int = 10) -> DataFrame:
     """For each game, the streamers with the largest audience in its genre who have not streamed it yet."""
     lake = Lake.of(spark, lake_dir)
