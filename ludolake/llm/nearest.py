@@ -5,10 +5,10 @@ curve, several times with other projections and shifts.  Spark sorts each
 order by ranges of its keys; around a query, the window of neighbouring keys
 holds its candidates, and the windows of all curves are merged and reranked.
 
-That gives every query a distance within which its neighbours must lie.  The
-rows of the first curve are also kept in blocks, each with a centre and a
-radius; blocks that can hold something nearer are compared once more, so the
-result is exact.  Where vectors form groups, few blocks are left to compare;
+The neighbours found there also give every query a distance within which its
+true ones must lie.  The rows of the first curve are kept in blocks, each with a
+centre and a radius; an exact check of the blocks that can hold something nearer
+adds what the windows missed.  Where vectors form groups, few blocks are left to compare;
 where they have no structure, no order can tell near from far and most are.
 """
 
@@ -75,20 +75,21 @@ def _first(owner: np.ndarray, distance: np.ndarray, record: np.ndarray, k: int)
     return order[place < k]
 
 
-def nearest_neighbours(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 10, curves: int = 4, dims: int = 6) -> DataFrame:
+def nearest_neighbours(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 10, curves: int = 4, dims: int = 6, exact: bool = True) -> DataFrame:
     """The ``k`` nearest rows of every query (``is_query``: a condition on the column ``record``, the key): ``query_id``, ``rank`` from 1, the key and ``score``, the Euclidean distance.
 
     Ties go to the smaller key.  Keys are whole numbers; rows with a null key or
     an unusable vector (see :func:`~ludolake.llm.vectors.usable`) take no part,
     and vectors are compared with those of their own length.  A repeated row
     counts once; of several vectors with one key, the nearest counts.  With fewer
-    candidates than ``k``, all are returned; an empty table gives no rows.
+    candidates than ``k``, all are returned; an empty table gives no rows.  Without
+    ``exact``, the windows alone decide, which spares comparing blocks.
     """
     known = df.where(F.col(key).isNotNull())
-    return reduce(DataFrame.unionByName, [_neighbours(known, key, vector, n, is_query, k, curves, dims) for n in vector_lengths(known, vector)])
+    return reduce(DataFrame.unionByName, [_neighbours(known, key, vector, n, is_query, k, curves, dims, exact) for n in vector_lengths(known, vector)])
 
 
-def _neighbours(df: DataFrame, key: str, vector: str, n: int, is_query: Column, k: int, curves: int, dims: int) -> DataFrame:
+def _neighbours(df: DataFrame, key: str, vector: str, n: int, is_query: Column, k: int, curves: int, dims: int, exact: bool) -> DataFrame:
     scratch = Scratch(df.sparkSession, "nearest")
     packed, dtype = pack_vectors(df, key, vector, n)
     packed = packed.distinct()
@@ -130,11 +131,13 @@ def _neighbours(df: DataFrame, key: str, vector: str, n: int, is_query: Column,
     columns = ["record", "vector", "candidate", "query"]
     ranked = Window.partitionBy("query_id").orderBy("score", "other")
 
-    def nearest_of(found: DataFrame) -> DataFrame:
-        return found.groupBy("query_id", "other").agg(F.min("score").alias("score"))
+    def first_k(found: DataFrame) -> DataFrame:
+        nearest = found.groupBy("query_id", "other").agg(F.min("score").alias("score"))
+        return nearest.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "other", "score")
 
-    windows = nearest_of(map_batches(placed.select(*columns), search, pairs)).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-    windows = scratch.keep(windows, "windows")
+    windows = scratch.keep(first_k(map_batches(placed.select(*columns), search, pairs)), "windows")
+    if not exact:
+        return windows.withColumnRenamed("other", key)
     reach = windows.where(F.col("rank") == k).select(F.col("query_id").alias("record"), F.col("score").alias("within"))
 
     def pack_blocks(size: int, with_reach: bool):
@@ -169,6 +172,4 @@ def _neighbours(df: DataFrame, key: str, vector: str, n: int, is_query: Column,
 
     # The stated queries against all rows: a row here is a block of vectors.
     checked = map_batches(blocks.crossJoin(asked), check, pairs)
-    return (nearest_of(checked).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("other").alias(key), "score"))
-
+    return first_k(windows.drop("rank").unionByName(checked)).withColumnRenamed("other", key)

@@ -1,8 +1,8 @@
 """Near-duplicate vectors by counting collisions of one-dimensional projections.
 
 Vectors that lie close together stay close on any line.  Every vector is
-projected on many random lines; a pair collides on a line when one lies in the
-window around the other.  Pairs with as many collisions as nearly all true
+projected on many random lines and their places sorted; a pair collides on a
+line when one lies in the window around the other.  Pairs with as many collisions as nearly all true
 pairs have are verified by their cosine.  To keep the counting near-linear, the
 signs of some further projections first sort the vectors into buckets, several
 times over, so that nearly all true pairs share a bucket.
@@ -40,6 +40,20 @@ def needed_collisions(cosine: float, recall: float) -> int:
     return LINES
 
 
+def count_collisions(places: np.ndarray, at: int, rows: int) -> np.ndarray:
+    """On how many lines (columns of ``places``) each vector lies in the window around each of the ``rows`` vectors from ``at`` on."""
+    n, own = len(places), places[at:at + rows]
+    counts = np.zeros(len(own) * n, np.int64)
+    for line, centres in zip(places.T, own.T, strict=True):
+        order = np.argsort(line)
+        first, end = (np.searchsorted(line[order], centres + edge, side) for edge, side in ((-HALF_WINDOW, "left"), (HALF_WINDOW, "right")))
+        inside = end - first
+        # The places of all windows, one window after the other.
+        found = np.arange(inside.sum()) + np.repeat(first - np.cumsum(inside) + inside, inside)
+        counts += np.bincount(np.repeat(np.arange(len(own)) * n, inside) + order[found], minlength=len(counts))
+    return counts.reshape(len(own), n)
+
+
 def link_similar_vectors(df: DataFrame, key: str, vector: str, cosine: float = 0.95, recall: float = 0.999) -> DataFrame:
     """Per row: the key, ``n_links`` (other rows at ``cosine`` or more) and ``component_id`` (smallest key reachable by links).
 
@@ -102,10 +116,7 @@ def _linked(df: DataFrame, key: str, vector: str, n: int, cosine: float, recall:
             links, roots = np.zeros(len(units), np.int64), np.arange(len(units))
             for at in range(0, len(units), ROWS):
                 part = slice(at, at + ROWS)
-                count = np.zeros((len(units[part]), len(units)), np.uint8)
-                for line in places.T:
-                    count += np.abs(line[part, None] - line) <= HALF_WINDOW
-                near = count >= needed
+                near = count_collisions(places, at, ROWS) >= needed
                 near[np.arange(len(near)), np.arange(at, at + len(near))] = False
                 if across:
                     near &= own_cut[part, None] != own_cut

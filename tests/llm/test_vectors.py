@@ -12,7 +12,7 @@ from ludolake.llm.components import smallest_reachable
 from ludolake.llm.nearest import hilbert_keys, nearest_neighbours
 from ludolake.llm.simhash import join_roots
 from ludolake.llm.tables import Scratch
-from ludolake.llm.vector_duplicates import link_similar_vectors
+from ludolake.llm.vector_duplicates import HALF_WINDOW, count_collisions, link_similar_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, record int, rank int"
 
@@ -67,6 +67,21 @@ def test_neighbouring_places_on_the_curve_are_neighbours():
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(1) == 1).all()
 
 
+def test_windows_alone_find_most_neighbours(spark):
+    """Copies with little noise, in groups larger than the number of neighbours asked for."""
+    draw = np.random.default_rng(8)
+    points = (np.repeat(draw.normal(size=(250, 16)), 12, axis=0) + 0.02 * draw.normal(size=(3000, 16))).astype(np.float32)
+    table = spark.createDataFrame([(i, v, 1, 2) for i, v in enumerate(points.tolist())], SCHEMA)
+    found, best = ({(r.query_id, r.vec_id) for r in nearest_neighbours(table, "vec_id", "embedding", F.col("record") % 50 == 0, exact=exact).collect()} for exact in (False, True))
+    assert len(best) == 600 and len(found & best) >= 0.9 * len(best)
+
+
+def test_collisions_equal_all_pairs():
+    places = np.random.default_rng(1).normal(size=(50, 7))
+    expected = (np.abs(places[:, None] - places) <= HALF_WINDOW).sum(2)
+    assert all((count_collisions(places, at, 20) == expected[at:at + 20]).all() for at in (0, 20, 40))
+
+
 def test_links_equal_all_pairs(vectors, table):
     points = np.array([vectors[i] for i in range(300)], np.float64)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
