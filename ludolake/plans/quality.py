@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.operators.rules import rules_frame
 from ludolake.plans import cleaned, model
 from ludolake.plans.zone import Lake
 
@@ -67,3 +68,11 @@ def compare_rating_sources(spark: SparkSession, lake_dir: str) -> DataFrame:
         F.col("steam_app_id").alias("r_id"), "total_nr_recommendations")
     joined = left.join(right, left["l_id"] == right["r_id"], "full")
     return joined.select(F.col("l_id").alias("steam_app_id"), "total_ratings", "total_nr_recommendations")
+
+
+def discover_data_rules(spark: SparkSession, lake_dir: str, most: int = 2) -> DataFrame:
+    """The keys, dependencies and references that hold in the integrated model, with at most ``most`` columns each."""
+    lake = Lake.of(spark, lake_dir)
+    tables = {"games": model.build_games, "developers": model.build_developer_dimension, "developed_games": model.build_developed_games,
+              "streamed_games": model.build_streamed_games, "has_same_genre": model.build_has_same_genre}
+    return lake.table(f"data_rules_{most}", lambda: rules_frame({name: build(spark, lake_dir) for name, build in tables.items()}, lake.scratch, most))
