@@ -4,13 +4,21 @@ The words of a batch that its worker has not met yet become token-position rows
 of a DuckDB table in memory.  A recursive query joins them with the merge table
 and contracts pairs until none is left; ordered aggregation then gives each
 word's ids and, from the ids, its bytes.
+
+A long word is cut into overlapping windows, which are encoded like words.  Two
+windows that share a token at the same place fit together there: whether a pair
+of tokens stays apart depends on these two tokens alone, and every pair of the
+joined sequence stands in one of the windows.  Windows that share no token are
+joined to a larger one and encoded again.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterator
 from importlib import resources
+from itertools import accumulate, chain, pairwise
 
 import duckdb
 import numpy as np
@@ -22,8 +30,8 @@ from pyspark.sql import functions as F
 from ludolake.llm.tables import map_batches
 from ludolake.llm.token_counts import SPLIT, split_chunks
 
-#: Words encoded by one query, and the bytes from which a word counts as long.
-WORDS, LONG = 25_000, 48
+#: Words encoded by one query, the bytes beyond which a word counts as long, and the distance of its windows.
+WORDS, LONG, STRIDE = 25_000, 60, 32
 
 
 def read_ranks(file: bytes) -> dict[bytes, int]:
@@ -46,6 +54,7 @@ class SqlBpe:
         self._table("vocabulary", {"token": np.fromiter(self.ranks.values(), np.int32), "hex": [t.hex() for t in self.ranks]})
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.queries = [resources.files("ludolake.llm").joinpath(f"{name}.sql").read_text() for name in ("contract_pairs", "contract_runs")]
+        self.sizes = {str(rank): len(token) for token, rank in self.ranks.items()}
         #: Number of tokens, ids in decimal and decoded bytes.
         self.words: dict[str, tuple[int, str, bytes]] = {}
         self.chunks: dict[str, tuple[int, str, bytes]] = {}
@@ -57,18 +66,58 @@ class SqlBpe:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def _encode_words(self, words: list[str]) -> None:
+    def _encode_pieces(self, pieces: list[bytes]) -> dict[bytes, tuple[int, str, bytes]]:
+        """Encode pieces of any length by SQL."""
+        done = {}
         for long, query in enumerate(self.queries):
-            some = [w for w in words if (len(w.encode()) > LONG) == bool(long)]
+            some = [p for p in pieces if (len(p) > LONG) == bool(long)]
             for at in range(0, len(some), WORDS):
-                part = [w.encode() for w in some[at:at + WORDS]]
+                part = some[at:at + WORDS]
                 sizes = np.fromiter(map(len, part), np.int32, len(part))
                 starts = np.cumsum(sizes) - sizes
                 self._table("start", {"word": np.repeat(np.arange(len(part), dtype=np.int32), sizes),
                                       "pos": np.arange(sizes.sum(), dtype=np.int32) - np.repeat(starts, sizes).astype(np.int32),
                                       "token": self.of_byte[np.frombuffer(b"".join(part), np.uint8)]})
                 for word, *found in self.db.execute(query).fetchall():
-                    self.words[some[at + word]] = tuple(found)
+                    done[part[word]] = tuple(found)
+        return done
+
+    def _encode_long(self, words: list[bytes]) -> Iterator[tuple[bytes, tuple[int, str, bytes]]]:
+        """Encode overlapping windows of long words and join them where they share a token."""
+        cut = {word: [(at, min(at + LONG, len(word))) for at in range(0, len(word) - LONG + STRIDE, STRIDE)] for word in words}
+        known: dict[bytes, tuple[int, str, bytes]] = {}
+        while cut:
+            known |= self._encode_pieces(list({word[a:b] for word, windows in cut.items() for a, b in windows} - known.keys()))
+            for word, windows in list(cut.items()):
+                found = []
+                for a, b in windows:
+                    ids = known[word[a:b]][1].split(",")
+                    found.append(dict(zip(accumulate((self.sizes[i] for i in ids), initial=a), ids, strict=False)))
+                shared = [next((at for at, token in right.items() if left.get(at) == token), None) for left, right in pairwise(found)]
+                if None in shared:
+                    cut[word] = self._widen(windows, shared)
+                    continue
+                ids, decoded = [], []
+                for (a, b), tokens, first, last in zip(windows, found, [0, *shared], [*shared, len(word)], strict=True):
+                    ids += [token for at, token in tokens.items() if first <= at < last]
+                    decoded.append(known[word[a:b]][2][first - a:last - a])
+                yield word, (len(ids), ",".join(ids), b"".join(decoded))
+                del cut[word]
+
+    @staticmethod
+    def _widen(windows: list[tuple[int, int]], shared: list[int | None]) -> list[tuple[int, int]]:
+        """Join each window that does not fit the next one with what follows, to at least twice its length."""
+        wider, i = [], 0
+        while i < len(windows):
+            a, b = windows[i]
+            if i < len(shared) and shared[i] is None:
+                least = a + 2 * (b - a)
+                while i + 1 < len(windows) and b < least:
+                    i += 1
+                    b = windows[i][1]
+            wider.append((a, b))
+            i += 1
+        return wider
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, bytes]]:
         """Per text: number of tokens, ids in decimal joined by commas, and the bytes that the ids stand for."""
@@ -93,7 +142,10 @@ class SqlBpe:
                 unknown.append(word)
             else:  # a word that is a token is never taken apart
                 self.words[word] = (1, str(rank), spelled)
-        self._encode_words(unknown)
+        pieces = {word.encode(): word for word in unknown}
+        for piece, found in chain(self._encode_pieces([p for p in pieces if len(p) <= LONG]).items(),
+                                  self._encode_long([p for p in pieces if len(p) > LONG])):
+            self.words[pieces[piece]] = found
         for chunk, words in new.items():
             self.chunks[chunk] = self._join([self.words[w] for w in words])
         return [self._join([self.chunks[c] for c in chunks]) for chunks in cut]

@@ -106,6 +106,18 @@ def test_words_of_every_length_equal_the_library():
         assert (n, ids, spelled) == (len(expected), ",".join(map(str, expected)), word.encode())
 
 
+def test_very_long_words_equal_the_library():
+    file, draw = read_tokenizer("byte_bpe_multi_50k.tiktoken"), random.Random(9)
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=read_ranks(file), special_tokens={})
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    runs = "".join(draw.choice(["a" * draw.randint(1, 90), draw.choice(letters)]) for _ in range(300))
+    words = ["".join(draw.choices(letters, k=200_000)), "".join(draw.choices("語日本人中国大学生", k=5000)), "b" + "a" * 20_001, "x" + "abc" * 5000,
+             "=" * 5001, " " * 5001, runs, *("".join(draw.choices("acgt", k=n)) for n in range(58, 200))]
+    for word, (n, ids, spelled) in zip(words, SqlBpe(file).encode(words), strict=True):
+        expected = library.encode_ordinary(word)
+        assert (n, ids, spelled) == (len(expected), ",".join(map(str, expected)), word.encode())
+
+
 def test_packing_places_every_token_once(docs, texts, empty):
     file = read_tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_str(file.decode())
