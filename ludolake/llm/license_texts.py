@@ -18,11 +18,38 @@ TEMPLATES = {
         list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
         notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
         with the distribution.""",
+    "bsd-3-clause": """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission.""",
+    "permissive-disclaimer": """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+        TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+        OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "bsd-disclaimer": """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+        INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+        DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+        SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+        LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+        CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+        SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "zlib-text": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+        liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any
+        purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+        restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+        software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is
+        not required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+        original software. 3. This notice may not be removed or altered from any source distribution.""",
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "apache-2.0-notice": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at""",
     "gpl-3.0": "licensed under the GNU General Public License, version 3",
     "gpl-2.0": "licensed under the GNU General Public License, version 2",
+    "lgpl-3.0": "licensed under the GNU Lesser General Public License, version 3",
+    "lgpl-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
+    "agpl-3.0": "licensed under the GNU Affero General Public License, version 3",
+    "lgpl-notice": """you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by
+        the Free Software Foundation; either version""",
+    "agpl-notice": """you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by
+        the Free Software Foundation, either version""",
     "gpl-notice": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation, either version""",
     "mpl-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
@@ -34,3 +61,23 @@ TEMPLATES = {
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "rights-reserved": "All rights reserved",
 }
+
+#: Words that tell a licence from its neighbours, by template: a find counts only if they stand in it together.
+TELLING = {
+    "isc-text": "with or without fee",
+    "apache-2.0": "Apache License, Version 2.0",
+    "apache-2.0-notice": "Apache License, Version 2.0",
+    "gpl-3.0": "GNU General Public License, version 3",
+    "gpl-2.0": "GNU General Public License, version 2",
+    "lgpl-3.0": "GNU Lesser General Public License, version 3",
+    "lgpl-2.1": "GNU Lesser General Public License, version 2.1",
+    "agpl-3.0": "GNU Affero General Public License, version 3",
+    "lgpl-notice": "GNU Lesser General Public License",
+    "agpl-notice": "GNU Affero General Public License",
+    "gpl-notice": "GNU General Public License",
+    "mpl-2.0": "Mozilla Public License, v. 2.0",
+    "cc-by": "CC BY 4.0",
+    "cc-by-sa": "CC BY-SA 4.0",
+    "cc-by-nc": "CC BY-NC 4.0",
+    "rights-reserved": "All rights reserved",
+}

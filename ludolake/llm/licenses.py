@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.license_texts import PHRASES, TEMPLATES
+from ludolake.llm.license_texts import PHRASES, TELLING, TEMPLATES
 from ludolake.llm.tables import map_batches
 
 _WORD_BYTES = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
@@ -124,11 +124,16 @@ class Chain:
 
 
 class LicenseScanner:
-    """Finds phrases and template spans in one text after the other."""
+    """Finds phrases and template spans in one text after the other.
 
-    def __init__(self, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES, shortest: int = 4,
-                 widest_gap: int = 8, least_cover: float = 0.75):
+    A span covers at least ``least_cover`` of its template and holds the template's ``telling`` words, if it has some.
+    """
+
+    def __init__(self, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES,
+                 telling: Mapping[str, str] = TELLING, shortest: int = 4, widest_gap: int = 8, least_cover: float = 0.75):
+        self.telling = {label: b" %b " % b" ".join(split_words(text)) for label, text in telling.items()}
         self.automaton = WordAutomaton(phrases, templates, shortest)
+        self.least_run = min((len(split_words(text)) for text in (*phrases, *templates.values())), default=1)
         self.shortest, self.widest_gap, self.least_cover = shortest, widest_gap, least_cover
 
     def scan(self, text: str) -> tuple[int, list[tuple[int, str]], list[tuple[int, int, str, float]]]:
@@ -138,9 +143,10 @@ class LicenseScanner:
         edges = np.flatnonzero(np.diff(np.concatenate(([0], known != 0, [0]))))
         phrases, matches = [], []
         for first, last in edges.reshape(-1, 2).tolist():
-            if last - first > 1:  # no match spans a word that no template has
+            if last - first >= self.least_run:  # no match spans a word that no template has
                 self._run(known[first:last].tolist(), first, phrases, matches)
-        return len(words), phrases, self._chain(matches) if matches else []
+        spans = [s for s in self._chain(matches) if self.telling.get(s[2], b"") in b" %b " % b" ".join(words[s[0]:s[1]])] if matches else []
+        return len(words), phrases, spans
 
     def _run(self, words: list[int], first: int, phrases: list, matches: list) -> None:
         states, s, length, enough = self.automaton.states, 0, 0, min(self.shortest, *self.automaton.lengths)
@@ -190,7 +196,7 @@ class LicenseScanner:
 
 
 def scan_licenses(df: DataFrame, key: str, text: str, phrases: Mapping[str, str] = PHRASES,
-                  templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
+                  templates: Mapping[str, str] = TEMPLATES, telling: Mapping[str, str] = TELLING) -> DataFrame:
     """Per row: the key, ``n_words``, ``phrases`` (start, label) and ``spans`` (start, end, label, cover), in words from 0.
 
     A null or empty text has no words and empty lists; repeated rows each give a row.
@@ -199,7 +205,7 @@ def scan_licenses(df: DataFrame, key: str, text: str, phrases: Mapping[str, str]
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         if not made:
-            made.append(LicenseScanner(phrases, templates))
+            made.append(LicenseScanner(phrases, templates, telling))
         rows = [made[0].scan(t.as_py() or "") for t in batch.column(1)]
         marks = pa.array([[{"start": s, "label": x} for s, x in row[1]] for row in rows],
                          pa.list_(pa.struct([("start", pa.int64()), ("label", pa.string())])))

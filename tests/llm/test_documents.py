@@ -76,6 +76,31 @@ def test_whole_template_that_begins_a_longer_one():
     assert scanner.scan("Released under the terms below. The end")[2] == [(0, 5, "line", 1.0)]
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Licensed under the Apache License, Version 1.1", set()),
+    ("Licensed under the Apache License, Version 2.0", {"apache-2.0"}),
+    (TEMPLATES["apache-2.0-notice"].replace("2.0", "1.1"), set()),
+    ("licensed under the GNU General Public License, version 1", set()),
+    ("licensed under the GNU General Public License, version 2", {"gpl-2.0"}),
+    ("licensed under the GNU Lesser General Public License, version 3", {"lgpl-3.0"}),
+    ("This program is free software: " + TEMPLATES["agpl-notice"], {"agpl-notice"}),
+    ("This program is free software: " + TEMPLATES["lgpl-notice"], {"lgpl-notice"}),
+    (TEMPLATES["gpl-notice"], {"gpl-notice"}),
+    ("Licensed under CC BY-SA 4.0", {"cc-by-sa"}),
+    (TEMPLATES["bsd-text"] + TEMPLATES["bsd-3-clause"] + TEMPLATES["bsd-disclaimer"], {"bsd-text", "bsd-3-clause", "bsd-disclaimer"}),
+    (TEMPLATES["mit-text"] + TEMPLATES["permissive-disclaimer"], {"mit-text", "permissive-disclaimer"}),
+])
+def test_neighbouring_licences_are_told_apart(text, labels):
+    assert {label for _, _, label, _ in LicenseScanner().scan("Words before. " + text + " and after it")[2]} == labels
+
+
+def test_every_template_and_one_word_phrases_are_found():
+    scanner = LicenseScanner({"copyleft": "gpl"})
+    for label, text in TEMPLATES.items():
+        assert label in {s[2] for s in scanner.scan(text)[2]}
+    assert scanner.scan("a copyleft clause")[1] == [(1, "gpl")]
+
+
 def test_token_counts_equal_the_library(docs, texts, empty):
     file = read_tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_str(file.decode())
