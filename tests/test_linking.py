@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -51,6 +53,27 @@ def test_studio_aliases_equal_all_pairs(spark, sf001):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+@pytest.mark.parametrize("share", [0.4, 0.5, 0.6, 0.8])
+def test_few_sets_meet_without_being_similar(spark, sf001, share):
+    """Titles made up for the test from few words, as all titles of a large store are."""
+    draw = random.Random(5)
+    words = ["amber", "broken", "canyon", "deep", "endless", "falcon", "grand", "hollow", "iron", "jungle", "lost", "mystic", "nomads", "orbit", "quiet", "rebels"]
+    titles = sorted({" ".join(draw.choices(words, k=draw.choice([1, 2, 4, 4, 5]))) for _ in range(700)} | {"a", "ab", "amb", "ambe", "amber canyn"})
+    sets = {t: triples(t) for t in titles}
+    written = {}
+
+    def keep(df, label):
+        written[label] = Lake.of(spark, sf001).scratch(df, label)
+        return written[label]
+
+    frame = spark.createDataFrame([(t,) for t in titles], "core string").withColumn("items", character_triples(F.col("core")))
+    found = {(r.left, r.right): r.share for r in similar_sets(frame, "core", "items", share, keep).collect()}
+    shares = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(titles, 2)}
+    assert found == {pair: s for pair, s in shares.items() if s >= share}
+    if share >= 0.5:
+        assert written["met_sets"].count() <= len(shares) // 20
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_details_then_equal_a_plain_loop(spark, folder):
     from conftest import data_root
