@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.operators.asof import newest_before
-from ludolake.operators.dedup import distinct_rows
 from ludolake.operators.ranking import places_in_group, top_k_per_group
 from ludolake.plans import model
 from ludolake.plans.zone import Lake
@@ -24,17 +23,20 @@ def top_streams_frame(polls: DataFrame, games: int = GAMES_PER_POLL, first: int
                       others: int = OTHER_GAME_STREAMS, materialize=None) -> DataFrame:
     """Per poll, the most watched streams of the most watched games.
 
-    Exact copies are removed once (a hash aggregate over every column) and,
-    with ``materialize``, the four needed columns are written so both branches
-    read them instead of deduplicating the polls twice.  Games are ranked per
-    poll by summed viewers (reduced map-side); streams are ranked within each
-    game before the two are joined, by a top-k whose partial limit runs before
-    the shuffle, so a hot game's streams never reach one task whole.
+    Exact copies are removed once.  Only the four needed columns are kept for
+    that, and two hashes of 64 bits stand for the others, texts included, which
+    tell rows apart in tables of any size.  With ``materialize``, the result is
+    written so both branches read it instead of deduplicating the polls twice.
+    Games are ranked per poll by summed viewers (reduced map-side); streams are
+    ranked within each game before the two are joined, by a top-k whose partial
+    limit runs before the shuffle, so a hot game's streams never reach one task whole.
     """
-    rows = distinct_rows(polls.select("snapshot_ts", "game_id", "id", "viewer_count", "user_id", "user_login",
-                                      "user_name", "game_name", "type", "title", "started_at", "language",
-                                      "thumbnail_url", "tag_ids", "is_mature", "ingest_seq"))
-    rows = rows.filter(F.col("game_id") != 0).select("snapshot_ts", "game_id", "id", "viewer_count")
+    needed = ["snapshot_ts", "game_id", "id", "viewer_count"]
+    told_apart_by = ["user_id", "user_login", "user_name", "game_name", "type", "title", "started_at", "language", "thumbnail_url", "tag_ids", "is_mature"]
+    # Hashes pass over nulls, so where these stand is hashed as well.
+    rest = [*[F.col(c).isNull() for c in told_apart_by], *told_apart_by]
+    rows = (polls.filter(F.col("game_id") != 0)
+            .select(*needed, F.xxhash64(F.lit(0), *rest).alias("rest"), F.xxhash64(F.lit(1), *rest).alias("rest_again")).distinct().select(*needed))
     if materialize is not None:
         rows = materialize(rows, "poll_streams")
     per_game = rows.groupBy("snapshot_ts", "game_id").agg(F.sum("viewer_count").alias("viewers"))

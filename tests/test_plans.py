@@ -69,3 +69,16 @@ def test_duplicate_report_moves_hashes_not_rows(spark, sf001):
     assert "BroadcastHashJoin" in plan_text(hashed)
     assert plain.count() == hashed.count() > 0
     assert plain.exceptAll(hashed).count() == 0
+
+
+def test_top_streams_tell_copies_apart_without_moving_texts(spark, sf001):
+    from ludolake.plans.zone import Lake
+    polls = Lake.of(spark, sf001).raw("stream_polls")
+    exchanges = [line for line in plan_text(streams.top_streams_frame(polls)).splitlines() if "HashAggregate" in line or "Exchange" in line]
+    assert exchanges and not any("thumbnail_url" in line for line in exchanges)
+
+    # Made up for the test: an exact copy, and a row that differs only in which text is null.
+    one = polls.where("game_id <> 0").limit(1).withColumn("type", F.lit("live")).withColumn("title", F.lit(None).cast("string"))
+    other = one.withColumn("type", F.lit(None).cast("string")).withColumn("title", F.lit("live"))
+    rows = one.unionByName(one.withColumn("ingest_seq", F.col("ingest_seq") + 1)).unionByName(other)
+    assert streams.top_streams_frame(rows).count() == 2
