@@ -51,3 +51,11 @@ def test_inclusions_equal_set_comparisons(spark):
     tables = {"one": spark.createDataFrame([(1, "a", None), (2, None, None)], "x long, y string, z string"),
               "two": spark.createDataFrame([(1, "a"), (2, "b"), (3, "1")], "x long, y string")}
     assert rules.inclusions(tables) == [("one", "x", "two", "x"), ("one", "y", "two", "y")]
+
+
+def test_only_values_that_can_decide_are_compared(spark):
+    tables = {"links": spark.range(1, 1001).selectExpr("id", "id + 5000 AS poll"), "games": spark.range(1, 4).selectExpr("id AS game")}
+    each = [("bigint", "links", "id"), ("bigint", "links", "poll"), ("bigint", "games", "game")]
+    values = rules.compared_values(tables, each, [(1, 1000), (5001, 6000), (1, 3)], {(2, 0)})
+    assert {(r["value"], r["in0"]) for r in values.collect()} == {("1", 3), ("2", 3), ("3", 3)}
+    assert rules.inclusions(tables) == [("games", "game", "links", "id")]
