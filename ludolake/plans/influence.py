@@ -22,9 +22,7 @@ def rank_games_and_streamers(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake.of(spark, lake_dir)
 
     def build() -> DataFrame:
-        polls = lake.raw("stream_polls").select("ingest_seq", "id", "user_id", "user_name")
-        streams = model.build_streamed_games(spark, lake_dir).select("ingest_seq", "steam_app_id", "title", "snapshot_ts", "viewer_count").join(polls, "ingest_seq")
-        streams = lake.scratch(streams, "streams_with_people")
+        streams = model.streamed_games_table(spark, lake_dir)
         people, games = influence_scores(influence_links(streams), lake.scratch)
         names = {kind: streams.groupBy(F.col(node).alias("id")).agg(F.min(name).alias("name"))
                  for kind, node, name in (("game", "steam_app_id", "title"), ("streamer", "user_id", "user_name"))}

@@ -289,19 +289,24 @@ def streamed_games_frame(polls: DataFrame, games: DataFrame, on: str, materializ
     g = games.select("steam_app_id", F.col("title").alias("__title"))
     matched = polls.join(g, polls[on] == g["__title"]).select(
         "ingest_seq", "steam_app_id", F.col("__title").alias("title"), "user_name", "language",
-        "viewer_count", "snapshot_ts")
+        "viewer_count", "snapshot_ts", "id", "user_id")
     return dense_rank_ids(matched, ["ingest_seq"], "streamed_games_id", materialize, ties=True)
 
 
-def build_streamed_games(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Stream poll observations linked to games by the streamed game's name."""
+def streamed_games_table(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stream poll observations linked to games, with the ids of stream (``id``) and streamer (``user_id``)."""
     lake = Lake.of(spark, lake_dir)
 
     def build() -> DataFrame:
         return streamed_games_frame(cleaned.clean_stream_polls(spark, lake_dir),
                                     build_games(spark, lake_dir), "game_name", lake.scratch)
 
-    return lake.table("streamed_games", build).select(
+    return lake.table("streamed_games", build)
+
+
+def build_streamed_games(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stream poll observations linked to games by the streamed game's name."""
+    return streamed_games_table(spark, lake_dir).select(
         "streamed_games_id", "ingest_seq", "steam_app_id", "title", "user_name", "language",
         "viewer_count", "snapshot_ts")
 

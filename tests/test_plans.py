@@ -71,6 +71,11 @@ def test_duplicate_report_moves_hashes_not_rows(spark, sf001):
     assert plain.exceptAll(hashed).count() == 0
 
 
+def test_influence_links_need_no_join_with_the_polls(spark, sf0001):
+    from ludolake.plans import influence, model
+    assert "Join" not in plan_text(influence.influence_links(model.streamed_games_table(spark, sf0001)))
+
+
 def test_top_streams_tell_copies_apart_without_moving_texts(spark, sf001):
     from ludolake.plans.zone import Lake
     polls = Lake.of(spark, sf001).raw("stream_polls")
