@@ -73,7 +73,7 @@ def append_batches(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def duplicate_groups(df: DataFrame, ignore: Sequence[str] = ("ingest_seq",),
-                     order: str = "ingest_seq", materialize=None) -> DataFrame:
+                     order: str = "ingest_seq", materialize=None, telling: Sequence[str] = ()) -> DataFrame:
     """Groups of two or more rows equal on every column except ``ignore``.
 
     Returns the group's columns, ``copies`` and ``first_<order>``; nulls are
@@ -81,14 +81,17 @@ def duplicate_groups(df: DataFrame, ignore: Sequence[str] = ("ingest_seq",),
 
     With ``materialize`` (see :func:`dense_rank_ids`), rows are first counted by
     a 64-bit hash, and whole rows are compared only where a hash repeats.
+    ``telling`` names columns that already differ between most rows; then just
+    these are read and hashed, instead of all.
     """
     data = [c for c in df.columns if c not in ignore]
     if materialize is not None:
-        repeated = (df.groupBy(F.xxhash64(*data).alias("__hash")).agg(F.count(F.lit(1)).alias("__rows"))
+        hashed = F.xxhash64(*(telling or data)).alias("__hash")
+        repeated = (df.groupBy(hashed).agg(F.count(F.lit(1)).alias("__rows"))
                     .filter("__rows > 1").select("__hash"))
         # Once written, its size is known, and a small table is broadcast instead of moving every row.
         repeated = materialize(repeated, "repeated_hashes")
-        df = df.withColumn("__hash", F.xxhash64(*data)).join(repeated, "__hash", "left_semi").drop("__hash")
+        df = df.select("*", hashed).join(repeated, "__hash", "left_semi").drop("__hash")
     return (df.groupBy(*data)
             .agg(F.count(F.lit(1)).alias("copies"), F.min(order).alias(f"first_{order}"))
             .filter(F.col("copies") > 1))

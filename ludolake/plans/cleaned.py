@@ -368,7 +368,7 @@ def stream_polls_frame(raw: DataFrame) -> DataFrame:
 
 def stream_duplicates_frame(raw: DataFrame, materialize=None) -> DataFrame:
     """Groups of exact twin poll rows, compared on every column but ``ingest_seq``."""
-    groups = duplicate_groups(raw, materialize=materialize)
+    groups = duplicate_groups(raw, materialize=materialize, telling=["id", "snapshot_ts"])
     return groups.select("first_ingest_seq", "id", "snapshot_ts", "game_name", "viewer_count", "copies")
 
 

@@ -71,6 +71,21 @@ def test_duplicate_report_moves_hashes_not_rows(spark, sf001):
     assert plain.exceptAll(hashed).count() == 0
 
 
+def test_duplicate_report_looks_for_twins_by_few_columns(spark, sf001):
+    from ludolake.plans.cleaned import stream_duplicates_frame
+    from ludolake.plans.zone import Lake
+    lake, looked_at = Lake.of(spark, sf001), []
+
+    def keep(df, label):
+        looked_at.append(plan_text(df))
+        return lake.scratch(df, label)
+
+    polls = lake.raw("stream_polls")
+    found, plain = stream_duplicates_frame(polls, keep), stream_duplicates_frame(polls)
+    assert looked_at and not any("thumbnail_url" in plan for plan in looked_at)
+    assert found.exceptAll(plain).count() == plain.exceptAll(found).count() == 0 < plain.count()
+
+
 def test_influence_links_need_no_join_with_the_polls(spark, sf0001):
     from ludolake.plans import influence, model
     assert "Join" not in plan_text(influence.influence_links(model.streamed_games_table(spark, sf0001)))
