@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from ludolake.plans import zone
+import shutil
+from pathlib import Path
+
+from ludolake.plans import model, zone
 
 
 def test_landed_files_come_in_one_answer(spark, tmp_path, monkeypatch):
@@ -24,3 +27,13 @@ def test_landed_files_come_in_one_answer(spark, tmp_path, monkeypatch):
         assert found == {f"file:{p}": [s.st_size, s.st_mtime_ns // 10**6] for p, s in states.items()}
     assert taken[1] <= taken[0] + 5
     assert zone.landed_files(spark, str(tmp_path / "nothing")) == {}
+
+
+def test_tables_built_for_one_result_look_at_the_files_once(spark, sf0001, tmp_path, monkeypatch):
+    for file in Path(sf0001).glob("*.parquet"):
+        shutil.copy(file, tmp_path / file.name)
+    looked = []
+    landed = zone.landed_files
+    monkeypatch.setattr(zone, "landed_files", lambda *args: looked.append(1) or landed(*args))
+    assert model.build_games(spark, str(tmp_path)).count() > 0
+    assert len(looked) == 1
