@@ -7,9 +7,11 @@ them are.  If a phrase of the border turns out frequent, phrases around it may
 have been missed; a further pass counts these at all lengths, which closes the
 search.
 
-These passes sum counts by the phrases' hashes, which take little room.  Two
-phrases with one hash can only make it look more frequent, so no frequent phrase
-is lost.  What is left is counted once more by its words, which is exact.
+These passes sum counts by the phrases' hashes, which take little room.  A phrase
+is known by 96 bits: among a trillion phrases, the chance that a given one shares
+them with another is below one in 10^16.  The words of the frequent phrases are
+then read from growing parts of the documents, each of which is asked only for
+those still without words, so a phrase is sent a few times however long the text.
 Proposals are passed to the tasks as a bit table of bounded size; a phrase that
 shares its bit with a proposal is counted as well, which costs time only.
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,10 @@ from ludolake.llm.tables import Scratch, map_parts
 BITS, SLICE = 1 << 27, 1 << 23
 #: Share of documents in the sample, and part of the expected count from which a phrase is proposed.
 SAMPLE, LOWERED = 1 / 8, 0.35
+#: Shares of the documents in which the words of frequent phrases are looked up, one after the other; the last is all of them.
+LOOKED_UP = (1 / 512, 1 / 64, 1 / 8, 1)
+#: By which the hash of a phrase is multiplied before that of the next word is added.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Lower-cases A-Z; punctuation and line ends (10) end a piece, blanks and tabs (32) a word.
 SIGNS = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b in b" \t" else b for b in range(256))
 
@@ -75,16 +82,20 @@ class Proposals:
         return (self.bits[place >> np.uint64(6)] >> (place % np.uint64(64)) & np.uint64(1)).astype(bool)
 
 
-def count_phrases(signs: np.ndarray, seed: int, longest: int, now: Proposals, before: Proposals | None = None) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
-    """Per number of words: phrases with their hashes and counts.
+def count_phrases(signs: np.ndarray, seed: int, longest: int, now: Proposals,
+                  before: Proposals | None = None) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per number of words: phrases with their hashes, checksums and counts; the phrase of no words counts all words.
 
     A phrase is counted if ``now`` allows both phrases one word shorter in it.
     With ``before``, the proposals of an earlier pass, phrases which that pass
     has counted are left out, and those it hasn't are taken for frequent.
     """
     words, ids, following = read_words(signs)
-    own = np.array([xxhash.xxh64_intdigest(w.as_py(), seed) for w in words], np.uint64)
-    phrases, group, hashes = words, ids, own[ids]
+    digests = b"".join(xxhash.xxh3_128_digest(w, seed) for w in [*words.to_pylist(), b""])
+    own, sums = np.ascontiguousarray(np.frombuffer(digests, np.uint64).reshape(-1, 2).T)
+    if before is None:
+        yield 0, pa.array([b""]), own[-1:], sums[-1:], np.array([len(ids)])
+    phrases, group, hashes, checks = words, ids, own[ids], sums
     live, counted = np.ones(len(ids), bool), np.full(len(ids), before is not None)
     first = np.unique(ids, return_index=True)[1]
     for length in range(1, longest + 1):
@@ -99,14 +110,15 @@ def count_phrases(signs: np.ndarray, seed: int, longest: int, now: Proposals, be
             last = ids[at + length - 1]
             _, index, inverse = np.unique(group[at] * len(words) + last, return_index=True, return_inverse=True)
             phrases = pc.binary_join_element_wise(phrases.take(pa.array(group[at[index]])), words.take(pa.array(last[index])), b" ")
+            checks = checks[group[at[index]]] * FACTOR + sums[last[index]]
             group, first = np.full(len(ids), -1), at[index]
             group[at] = inverse
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
+            hashes = hashes * FACTOR
             hashes[:len(ids) - length + 1] += own[ids[length - 1:]]
         if not len(first):
             return
         new = np.flatnonzero(~counted[first])
-        yield length, phrases.take(pa.array(new)), hashes[first[new]], np.bincount(group[live], minlength=len(first))[new]
+        yield length, phrases.take(pa.array(new)), hashes[first[new]], checks[new], np.bincount(group[live], minlength=len(first))[new]
 
 
 def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
@@ -115,37 +127,42 @@ def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
         yield lang.as_py(), b"\n".join(batch.column(1).filter(pc.equal(batch.column(0), lang)).cast(pa.binary()).to_pylist())
 
 
+def as_columns(hashes: np.ndarray, checks: np.ndarray) -> list[pa.Array]:
+    """``hash`` and ``check``, the 96 bits by which a phrase is known."""
+    return [pa.array(hashes.view(np.int64)), pa.array((checks >> np.uint64(32)).astype(np.uint32).view(np.int32))]
+
+
 def hashed_counts(df: DataFrame, longest: int, now: Proposals, before: Proposals | None = None) -> DataFrame:
-    """Counts by ``hash`` over all rows of ``df`` (``lang``, ``text``); see :func:`count_phrases`.
+    """Counts by ``hash`` and ``check`` over all rows of ``df`` (``lang``, ``text``); see :func:`count_phrases`.
 
     While proposals are still made, those lengths that ``now`` has judged are left out.
     """
-    shared, judged = df.sparkSession.sparkContext.broadcast((now, before)), now.known if now.known < longest else 0
+    shared, judged = df.sparkSession.sparkContext.broadcast((now, before)), now.known if 0 < now.known < longest else -1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, signs in ((lang, signs) for batch in batches for lang, text in by_language(batch) for signs in pieces(text)):
-            for length, _, hashes, counts in count_phrases(signs, xxhash.xxh32_intdigest(lang), longest, *shared.value):
+            for length, _, hashes, checks, counts in count_phrases(signs, xxhash.xxh64_intdigest(lang), longest, *shared.value):
                 if length > judged:
-                    yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "count"])
+                    yield pa.record_batch([*as_columns(hashes, checks), pa.array(counts)], ["hash", "check", "count"])
 
     # Each task has counted its own phrases, most of which are rare: summing them again before the shuffle would only fill memory.
-    return map_parts(df, count, "hash long, count long").repartition("hash").groupBy("hash").agg(F.sum("count").alias("count"))
+    return map_parts(df, count, "hash long, check int, count long").repartition("hash").groupBy("hash", "check").agg(F.sum("count").alias("count"))
 
 
-def exact_counts(df: DataFrame, longest: int, frequent: Proposals) -> DataFrame:
-    """Counts by ``lang``, ``length`` and ``phrase`` of what ``frequent`` allows; length 0 counts all words."""
-    shared = df.sparkSession.sparkContext.broadcast(frequent)
+def read_phrases(df: DataFrame, longest: int, frequent: Proposals, wanted: Proposals) -> DataFrame:
+    """``lang``, ``length`` and ``phrase`` by ``hash`` and ``check`` for phrases in ``df`` that ``wanted`` allows."""
+    shared = df.sparkSession.sparkContext.broadcast((frequent, wanted))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, wanted = shared.value
         for lang, signs in ((lang, signs) for batch in batches for lang, text in by_language(batch) for signs in pieces(text)):
-            for length, phrases, hashes, counts in count_phrases(signs, xxhash.xxh32_intdigest(lang), longest, shared.value):
-                kept = pa.array(shared.value.may_be_frequent(hashes, length))
-                found = [(length, phrases.filter(kept).cast(pa.string()), pa.array(counts).filter(kept))]
-                for size, names, sums in [*found, *[(0, pa.array([""]), pa.array([counts.sum()]))] * (length == 1)]:
-                    yield pa.record_batch([pa.repeat(lang, len(names)), pa.array(np.full(len(names), size, np.int32)), names, sums],
-                                          ["lang", "length", "phrase", "count"])
+            for length, phrases, hashes, checks, _ in count_phrases(signs, xxhash.xxh64_intdigest(lang), longest, frequent):
+                kept = wanted.may_be_frequent(hashes, length)
+                names = phrases.filter(pa.array(kept)).cast(pa.string())
+                yield pa.record_batch([*as_columns(hashes[kept], checks[kept]), pa.repeat(lang, len(names)), pa.array(np.full(len(names), length, np.int32)), names],
+                                      ["hash", "check", "lang", "length", "phrase"])
 
-    return map_parts(df, count, "lang string, length int, phrase string, count long").groupBy("lang", "length", "phrase").agg(F.sum("count").alias("a"))
+    return map_parts(df, read, "hash long, check int, lang string, length int, phrase string").distinct()
 
 
 def propose(phrases: DataFrame, earlier: Proposals, known: int) -> Proposals:
@@ -158,12 +175,25 @@ def propose(phrases: DataFrame, earlier: Proposals, known: int) -> Proposals:
     return Proposals(bits, known)
 
 
+def add_words(found: DataFrame, df: DataFrame, longest: int, nothing: Proposals, scratch: Scratch) -> DataFrame:
+    """The phrases of ``found`` with ``lang``, ``length`` and ``phrase``, looked up in ``df``."""
+    frequent = wanted = propose(found, nothing, longest)
+    named, left = [], found
+    for step, share in enumerate(LOOKED_UP):
+        part = df.sample(share, seed=2 + step) if share < 1 else df
+        named.append(scratch.keep(left.join(read_phrases(part, longest, frequent, wanted), ["hash", "check"]), f"named-{step}"))
+        left = scratch.keep(left.join(named[-1], ["hash", "check"], "left_anti"), f"unnamed-{step}")
+        wanted = propose(left, nothing, longest)
+        if not wanted.bits.any():
+            break
+    return reduce(DataFrame.unionByName, named)
+
+
 def frequent_phrases(df: DataFrame, least: int, longest: int, scratch: Scratch) -> DataFrame:
-    """All phrases of up to ``longest`` words with ``least`` places or more, with exact counts; length 0 counts all words."""
+    """All phrases of up to ``longest`` words with ``least`` places or more and their counts; length 0 counts all words."""
     sample = scratch.keep(df.sample(SAMPLE, seed=1), "sample")
     size = sample.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // 4  # a bit for each word or so
-    nothing = np.zeros(min(BITS, 1 << max(6, int(size).bit_length())) // 64, np.uint64)
-    proposals = Proposals(nothing, 0)
+    proposals = nothing = Proposals(np.zeros(min(BITS, 1 << max(6, int(size).bit_length())) // 64, np.uint64), 0)
     for known in (min(2, longest), longest):  # phrases of three words or more are few once their pairs are known
         if known > proposals.known:
             proposed = hashed_counts(sample, known, proposals).where(F.col("count") >= max(1, int(least * SAMPLE * LOWERED)))
@@ -174,7 +204,7 @@ def frequent_phrases(df: DataFrame, least: int, longest: int, scratch: Scratch)
         # What the first pass has not counted is taken for frequent, so this pass reaches all that was missed.
         missed = hashed_counts(df, longest, closed, proposals).where(F.col("count") >= least)
         found = found.unionByName(scratch.keep(missed, "missed"))
-    return exact_counts(df, longest, propose(found, Proposals(nothing, 0), longest)).where((F.col("a") >= least) | (F.col("length") == 0))
+    return add_words(found, df, longest, nothing, scratch).select("lang", "length", "phrase", F.col("count").alias("a"))
 
 
 def subphrases(phrase: Column, length: Column) -> Column:

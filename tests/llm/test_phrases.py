@@ -63,6 +63,25 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, lowered, bits):
         assert [tuple(r) for r in sorted(found, key=lambda r: (r.lang, r["rank"]))] == plainly(rows, least, longest, top)
 
 
+def test_words_of_a_frequent_phrase_are_sent_a_few_times(spark, monkeypatch):
+    """Not once from every part of the text, of which there are more the longer it is."""
+    sent, map_parts = spark.sparkContext.accumulator(0), phrases.map_parts
+
+    def counted(df, function, schema):
+        def run(batches):
+            for batch in function(batches):
+                sent.add(batch.num_rows)
+                yield batch
+        return map_parts(df, run if "phrase" in schema else function, schema)
+
+    monkeypatch.setattr(phrases, "map_parts", counted)
+    draw = random.Random(5)
+    rows = [("en", ". ".join(f"w{k} v{k}" for k in draw.sample(range(100), 20))) for _ in range(3000)]  # made up for the test
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA).repartition(40)
+    assert mine_phrases(docs, "text", "lang").count() == 100
+    assert 301 <= sent.value < 10 * 301  # 200 words, 100 pairs and the count of all words
+
+
 def test_long_texts_are_read_in_parts(monkeypatch):
     text = b"One two. three\tfour\n\nfive six seven eight nine ten; x"
     whole = list(phrases.pieces(text))
